@@ -112,7 +112,7 @@ def account_turnover_day(postings, accounts, rates, on_date) -> DataFrame:
 
 
 def account_balance_range(seed: DataFrame, turnover: DataFrame, accounts: DataFrame,
-                          first, last) -> DataFrame:
+                          first, last, with_version: bool = False) -> DataFrame:
     """Closing balances per valid account and day of [first, last].
 
     ``seed`` holds the balances of ``first - 1`` (the opening snapshot, or a
@@ -129,27 +129,29 @@ def account_balance_range(seed: DataFrame, turnover: DataFrame, accounts: DataFr
     account; the per-day merge and both windows reuse that partitioning.
     """
     a, b = as_day(first), as_day(last)
-    acc = accounts.select("account_rk", "data_actual_date", "data_actual_end_date", "char_type")
+    acc = accounts.select("account_rk", "data_actual_date", "data_actual_end_date", "char_type",
+                          "currency_code", "account_number")
     spine = day_spine(acc, "data_actual_date", "data_actual_end_date", a, b).select(
-        "account_rk", "on_date", "data_actual_date", "char_type",
+        "account_rk", "on_date", "data_actual_date", "char_type", "currency_code", "account_number",
         F.lit(None).cast(MONEY).alias("deb"), F.lit(None).cast(MONEY).alias("cre"),
         F.lit(None).cast(MONEY).alias("deb_rub"), F.lit(None).cast(MONEY).alias("cre_rub"),
         F.lit(None).cast(MONEY).alias("seed"), F.lit(None).cast(MONEY).alias("seed_rub"))
     moves = turnover.where(F.col("on_date").between(day_lit(a), day_lit(b))).select(
         "account_rk", "on_date", F.lit(None).cast("date").alias("data_actual_date"),
-        F.lit(None).cast("string").alias("char_type"),
+        *[F.lit(None).cast("string").alias(c) for c in ("char_type", "currency_code", "account_number")],
         F.col("debet_amount").alias("deb"), F.col("credit_amount").alias("cre"),
         F.col("debet_amount_rub").alias("deb_rub"), F.col("credit_amount_rub").alias("cre_rub"),
         F.lit(None).cast(MONEY).alias("seed"), F.lit(None).cast(MONEY).alias("seed_rub"))
     opening = seed.where(F.col("on_date") == day_lit(a - dt.timedelta(days=1))).select(
         "account_rk", day_lit(a).alias("on_date"), F.lit(None).cast("date").alias("data_actual_date"),
-        F.lit(None).cast("string").alias("char_type"),
+        *[F.lit(None).cast("string").alias(c) for c in ("char_type", "currency_code", "account_number")],
         *[F.lit(None).cast(MONEY).alias(c) for c in ("deb", "cre", "deb_rub", "cre_rub")],
         F.col("balance_out").cast(MONEY).alias("seed"), F.col("balance_out_rub").cast(MONEY).alias("seed_rub"))
 
     stacked = spine.unionByName(moves).unionByName(opening).repartition("account_rk")
+    version_start = F.when(F.col("char_type").isNotNull(), F.col("data_actual_date"))
     day = stacked.groupBy("account_rk", "on_date").agg(
-        F.max_by("char_type", F.when(F.col("char_type").isNotNull(), F.col("data_actual_date"))).alias("char_type"),
+        *[F.max_by(c, version_start).alias(c) for c in ("char_type", "currency_code", "account_number")],
         F.max("data_actual_date").alias("_version_start"),
         F.sum("deb").alias("deb"), F.sum("cre").alias("cre"),
         F.sum("deb_rub").alias("deb_rub"), F.sum("cre_rub").alias("cre_rub"),
@@ -165,18 +167,22 @@ def account_balance_range(seed: DataFrame, turnover: DataFrame, accounts: DataFr
                  .withColumn("_island", island))
     run = (Window.partitionBy("account_rk", "_island").orderBy("on_date")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    extra = ["char_type", "currency_code", "account_number",
+             or_zero(F.col("deb")).alias("debet_amount"), or_zero(F.col("cre")).alias("credit_amount"),
+             sign.alias("sign")] if with_version else []
     return rolled.select(
         "on_date", "account_rk",
         F.sum("_move").over(run).cast(MONEY).alias("balance_out"),
         F.sum("_move_rub").over(run).cast(MONEY).alias("balance_out_rub"),
+        *extra,
     )
 
 
 def balance_range_from_tables(balances, postings, accounts, rates,
-                              seed_date=SEED_DATE, last=SPAN_LAST) -> DataFrame:
+                              seed_date=SEED_DATE, last=SPAN_LAST, with_version: bool = False) -> DataFrame:
     """Balance mart for (seed_date, last] computed from the detail tables."""
     s = as_day(seed_date)
     first = s + dt.timedelta(days=1)
     seed = seed_opening_balances(balances, rates, s)
     turnover = account_turnover_range(postings, accounts, rates, first, last)
-    return account_balance_range(seed, turnover, accounts, first, last)
+    return account_balance_range(seed, turnover, accounts, first, last, with_version)
