@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.money import RATE, unit_rate
-from ledgerkit.operators.sizing import broadcast_if_small
 from ledgerkit.operators.versions import day_spine
 
 
@@ -38,7 +37,7 @@ def attach_rate(df: DataFrame, grid: DataFrame, currency: str, day: str, out: st
 
     Adds ``<out>_found`` telling whether an interval held the day.
     """
-    g = broadcast_if_small(grid).select(
+    g = grid.select(
         F.col("currency_rk").alias("_rate_cur"), F.col("on_date").alias("_rate_day"),
         F.col("rate").alias(out), F.lit(True).alias(f"{out}_found"),
     )

@@ -1,20 +1,22 @@
-"""Broadcast a join side only when its measured size is small.
+"""Join strategy for dimensions: measured at run time, never assumed.
 
-Rates, currencies and the chart of accounts are small by nature, but nothing
-guarantees it.  These helpers count the rows of a candidate side (a cheap job
-over a dimension) and add the broadcast hint only under a row limit; above it
-the join stays a shuffle join and adaptive execution decides at run time.
+Rates, currencies and the chart of accounts are small by nature, and the
+day grids built from them are bounded by days x keys, but nothing in the data
+guarantees a size.  Their joins are therefore written as plain joins and left
+to adaptive query execution, which broadcasts a side only after measuring its
+real size against ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and
+otherwise keeps a shuffle join.  The only explicit broadcast hints are on
+frames built from a parameter list (the months of a report), whose size is the
+length of that list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Session settings the jobs are designed for; a cluster sets them at submit.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.session.timeZone": "UTC",
+}

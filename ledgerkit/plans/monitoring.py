@@ -17,7 +17,6 @@ from ledgerkit.functions.calendar import as_day, day_lit, months_between
 from ledgerkit.functions.codes import currency_class, ledger_code, ledger_number
 from ledgerkit.functions.money import MONEY, RATE, unit_rate
 from ledgerkit.operators.rates import attach_rate, rate_grid
-from ledgerkit.operators.sizing import broadcast_if_small
 from ledgerkit.operators.versions import day_spine, keep_latest, valid_on, versions_valid_at
 
 
@@ -171,7 +170,7 @@ def ledger_balance_day(balance_with_version: DataFrame, ledgers: DataFrame, firs
     """Daily rouble balances per ledger account and currency class."""
     led = day_spine(ledgers.select("ledger_account", "start_date", "end_date"), "start_date", "end_date",
                     first, last).select(F.col("ledger_account").alias("_ledger"), F.col("on_date").alias("_day"))
-    led = broadcast_if_small(led.distinct())
+    led = led.distinct()
     b = balance_with_version.withColumn("_num", ledger_number(F.col("account_number")))
     j = b.join(led, (b._num == led._ledger) & (b.on_date == led._day), "left_semi")
     j = j.select("on_date", ledger_code(F.col("account_number")).alias("ledger_account"),
@@ -185,7 +184,7 @@ def accounts_valid_on(accounts: DataFrame, ledgers: DataFrame, on_date) -> DataF
     acc = versions_valid_at(accounts, ["account_rk"], "data_actual_date", "data_actual_end_date", d)
     led = versions_valid_at(ledgers, ["ledger_account"], "start_date", "end_date", d).select(
         F.col("ledger_account").alias("_ledger"), "chapter")
-    j = acc.join(broadcast_if_small(led), ledger_number(acc.account_number) == F.col("_ledger"), "left")
+    j = acc.join(led, ledger_number(acc.account_number) == F.col("_ledger"), "left")
     return j.select("account_rk", "account_number", ledger_code(F.col("account_number")).alias("ledger_account"),
                     "chapter", "char_type", "currency_code",
                     currency_class(F.col("currency_code")).alias("currency_class"))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.calendar import as_day, report_period
 from ledgerkit.functions.codes import ACTIVE_SIDE, currency_class, ledger_code, ledger_number
 from ledgerkit.functions.money import MONEY
-from ledgerkit.operators.sizing import broadcast_if_small
 from ledgerkit.operators.versions import keep_latest
 from ledgerkit.schemas import MEASURES
 
@@ -42,7 +41,7 @@ def reporting_accounts(accounts: DataFrame, ledgers: DataFrame, periods: DataFra
     valid = acc.join(p, (acc.data_actual_date <= p.to_date) & (p.to_date <= acc.data_actual_end_date))
     valid = keep_latest(valid, ["from_date", "account_rk"], "data_actual_date")
     led = ledgers.select(F.col("ledger_account").alias("_ledger"), "chapter", "start_date", "end_date")
-    led = broadcast_if_small(led.join(p, (led.start_date <= p.to_date) & (p.to_date <= led.end_date)))
+    led = led.join(p, (led.start_date <= p.to_date) & (p.to_date <= led.end_date))
     led = keep_latest(led, ["from_date", "_ledger"], "start_date").select(
         F.col("from_date").alias("_l_from"), "_ledger", "chapter")
     j = valid.join(led, (valid.from_date == led._l_from)
