@@ -48,8 +48,7 @@ def import_report(store: Store, path: str) -> DataFrame:
     log_id = audit.start("report_import_csv")
     try:
         rows = report_csv.read_report_file(store.spark, path)
-        store.publish(rows, COPY)
-        loaded = store.current(COPY).count()
+        loaded = store.publish(rows, COPY)
     except Exception as exc:
         audit.failure(log_id, "report_import_csv", f"{type(exc).__name__}: {exc}")
         raise
@@ -97,10 +96,9 @@ def report_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     audit = AuditLog(store)
     log_id = audit.start("report_import_csv")
     rows = report_csv.read_report_file(spark, edited)
-    store.publish(rows, COPY)
-    copy = store.current(COPY)
-    audit.success(log_id, "report_import_csv", copy.count(), "loaded edited files")
-    return copy
+    loaded = store.publish(rows, COPY)
+    audit.success(log_id, "report_import_csv", loaded, "loaded edited files")
+    return store.current(COPY)
 
 
 def report_diff(spark: SparkSession, source_dir: str, keys=("from_date", "ledger_account"),

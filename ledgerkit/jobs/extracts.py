@@ -171,25 +171,30 @@ def load_ledger_accounts_extract(spark: SparkSession, source_dir: str) -> DataFr
 QUARANTINE = "quarantine"
 
 
-def write_loads(store: Store, loads: list, skip: set[str] = frozenset(), log_id: int | None = None) -> None:
+def write_loads(store: Store, loads: list, skip: set[str] = frozenset()) -> dict[str, int]:
     """Publish each accepted table and quarantine rejected files, auditing each table.
 
     Every table is validated by construction (rejected files never reach it)
     and becomes current in one commit, so a reader never sees it half loaded.
+    Returns rows written per table.
     """
     audit = AuditLog(store)
-    for l in loads:
-        if l.spec.name in skip:
-            continue
+    todo = [l for l in loads if l.spec.name not in skip]
+    if todo:
+        rejected = todo[0].rejected.withColumn("table_name", F.lit(todo[0].spec.name))
+        for l in todo[1:]:
+            rejected = rejected.unionByName(l.rejected.withColumn("table_name", F.lit(l.spec.name)))
+        store.append(rejected, QUARANTINE)
+    written = {}
+    for l in todo:
         run = audit.start(f"load_{l.spec.name}")
         try:
-            store.append(l.rejected.withColumn("table_name", F.lit(l.spec.name)), QUARANTINE)
-            store.publish(l.table, l.spec.name)
-            written = store.current(l.spec.name).count()
+            written[l.spec.name] = store.publish(l.table, l.spec.name)
         except Exception as exc:
             audit.failure(run, f"load_{l.spec.name}", f"{type(exc).__name__}: {exc}")
             raise
-        audit.success(run, f"load_{l.spec.name}", written)
+        audit.success(run, f"load_{l.spec.name}", written[l.spec.name])
+    return written
 
 
 def load_extract_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,8 +204,9 @@ def load_extract_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     run = audit.start("load_extract_batch")
     lines = _lines(spark, source_dir)
     lines, loads = _loads(spark, source_dir, parse_to_store(store, lines))
-    write_loads(store, loads)
+    loads = loading.settle(loads)
+    written = write_loads(store, loads)
     published = [loading.TableLoad(**{**l.__dict__, "table": store.current(l.spec.name)}) for l in loads]
     report = loading.load_report(lines, published)
-    audit.success(run, "load_extract_batch", sum(store.current(l.spec.name).count() for l in loads))
+    audit.success(run, "load_extract_batch", sum(written.values()))
     return report

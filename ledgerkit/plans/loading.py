@@ -113,6 +113,40 @@ def load_table(extracts: X.ParsedExtracts, spec: S.TableSpec) -> TableLoad:
     return TableLoad(spec, headers, cleansed, kept, conform, checks, rejected, table.select(*out_cols), counts)
 
 
+FACTS_SCHEMA = "file_name string, table_name string, lines_read long, reason string"
+
+
+def settle(loads: list[TableLoad]) -> list[TableLoad]:
+    """Decide every file's fate once: one job over all tables, one row per file.
+
+    The per-file facts (lines read, rejection reason) come to the driver --
+    they are bounded by the number of files, not by their contents -- and
+    return as small local frames, so the table, quarantine and report plans
+    reuse them instead of re-running the checks.
+    """
+    spark = loads[0].headers.sparkSession
+    facts = None
+    for l in loads:
+        f = (l.headers.select("file_name").join(l.line_counts, "file_name", "left")
+             .join(l.rejected, "file_name", "left")
+             .select("file_name", F.lit(l.spec.name).alias("table_name"),
+                     F.coalesce("lines_read", F.lit(0)).cast("long").alias("lines_read"), "reason"))
+        facts = f if facts is None else facts.unionByName(f)
+    rows = facts.collect()
+    out = []
+    for l in loads:
+        mine = [tuple(r) for r in rows if r["table_name"] == l.spec.name]
+        local = spark.createDataFrame(mine, FACTS_SCHEMA)
+        rejected = local.where(F.col("reason").isNotNull()).select("file_name", "reason")
+        accepted = l.kept_in_file.join(F.broadcast(rejected.select("file_name")), "file_name", "left_anti")
+        out_cols = [*l.spec.names, "file_name", "line_no"]
+        table = (keep_last(accepted.select(*out_cols), [F.col(k) for k in l.spec.key], F.struct("file_name", "line_no"))
+                 if l.spec.key else accepted.select(*out_cols))
+        out.append(TableLoad(l.spec, local.select("file_name"), l.cleansed, l.kept_in_file, l.conform, l.checks,
+                             rejected, table.select(*out_cols), local.select("file_name", "lines_read")))
+    return out
+
+
 def load_report(lines: DataFrame, loads: list[TableLoad]) -> DataFrame:
     """(drop_name, table_name, status, lines_read, rows_kept) per drop and table."""
     drops = lines.select(X.drop_name(F.col("file_name")).alias("drop_name")).distinct()

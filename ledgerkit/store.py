@@ -37,9 +37,13 @@ class Store:
             return False
 
     def read(self, table: str, schema=None) -> DataFrame:
-        if schema is not None and not self.exists(table):
+        """The table's rows; with ``schema``, an empty table when none was written yet."""
+        try:
+            return self.spark.read.parquet(self.path(table))
+        except AnalysisException:
+            if schema is None:
+                raise
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(table))
 
     # -- day slices ---------------------------------------------------------
     def replace_days(self, df: DataFrame, table: str, day_col: str,
@@ -75,13 +79,15 @@ class Store:
         df.write.mode("append").parquet(self.path(table))
 
     # -- whole-table versions ------------------------------------------------
-    def publish(self, df: DataFrame, table: str) -> str:
+    def publish(self, df: DataFrame, table: str) -> int:
+        """Write ``df`` as a new version of ``table`` and commit it; returns rows written."""
         version = f"{time.time_ns():020d}"
         target = f"{self.path(table)}/version={version}"
-        df.write.parquet(target)
+        written = Observation(f"publish_{table}_{version}")
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(target)
         commit = self.spark.createDataFrame([(table, version)], "table_name string, version string")
         commit.write.mode("append").parquet(f"{self.root}/_commits")
-        return target
+        return int(written.get["rows"])
 
     def current(self, table: str, schema=None) -> DataFrame:
         try:
