@@ -55,7 +55,12 @@ def dedup_in_file(clean: DataFrame, spec: S.TableSpec) -> DataFrame:
 
 def violations(kept: DataFrame, spec: S.TableSpec) -> DataFrame:
     """(file_name, rule, violations) with violations > 0, after in-file dedup."""
-    nulls = sum((F.col(c).isNull().cast("long") for c in spec.required), F.lit(0))
+    def missing(c: str):
+        # An unreadable integer is present (a bad_integer), not missing.
+        bad = f"_bad_{c}"
+        return F.col(c).isNull() & ~F.col(bad) if bad in kept.columns else F.col(c).isNull()
+
+    nulls = sum((missing(c).cast("long") for c in spec.required), F.lit(0))
     long_ = sum(((F.length(F.col(c)) > spec.col(c).max_len).cast("long")
                  for c in TOO_LONG_COLUMNS if c in spec.names and spec.col(c).max_len), F.lit(0))
     bad = sum((F.col(f"_bad_{c}").cast("long") for c in spec.names if f"_bad_{c}" in kept.columns), F.lit(0))
