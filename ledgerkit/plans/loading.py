@@ -108,7 +108,7 @@ def load_table(extracts: X.ParsedExtracts, spec: S.TableSpec) -> TableLoad:
                 .unionByName(checks.select("file_name", F.col("rule").alias("reason")))
                 .groupBy("file_name").agg(F.array_join(F.array_sort(F.collect_set("reason")), ",").alias("reason")))
     accepted = kept.join(rejected, "file_name", "left_anti")
-    out_cols = [*spec.names, "file_name", "line_no"]
+    out_cols = [*spec.key_first, "file_name", "line_no"]
     if spec.key:
         table = keep_last(accepted.select(*out_cols), [F.col(k) for k in spec.key],
                           F.struct("file_name", "line_no"))
@@ -144,7 +144,7 @@ def settle(loads: list[TableLoad]) -> list[TableLoad]:
         local = spark.createDataFrame(mine, FACTS_SCHEMA)
         rejected = local.where(F.col("reason").isNotNull()).select("file_name", "reason")
         accepted = l.kept_in_file.join(F.broadcast(rejected.select("file_name")), "file_name", "left_anti")
-        out_cols = [*l.spec.names, "file_name", "line_no"]
+        out_cols = [*l.spec.key_first, "file_name", "line_no"]
         table = (keep_last(accepted.select(*out_cols), [F.col(k) for k in l.spec.key], F.struct("file_name", "line_no"))
                  if l.spec.key else accepted.select(*out_cols))
         out.append(TableLoad(l.spec, local.select("file_name"), l.cleansed, l.kept_in_file, l.conform, l.checks,

@@ -40,6 +40,11 @@ class TableSpec:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
+    @property
+    def key_first(self) -> list[str]:
+        """Key columns, then the others in table order."""
+        return [*self.key, *[n for n in self.names if n not in self.key]]
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(c.name, c.dtype, True) for c in self.columns])
@@ -58,8 +63,8 @@ def _t(name, layer, cols, key=(), partition_by=()):
 
 
 ACCOUNTS = _t("md_account_d", "ds", [
-    Col("data_actual_date", DATE, True), Col("data_actual_end_date", DATE, True),
-    Col("account_rk", LONG, True), Col("account_number", TEXT, True, 20),
+    Col("account_rk", LONG, True), Col("data_actual_date", DATE, True),
+    Col("data_actual_end_date", DATE, True), Col("account_number", TEXT, True, 20),
     Col("char_type", TEXT, True, 30), Col("currency_rk", LONG, True),
     Col("currency_code", TEXT, True, 3),
 ], key=("account_rk", "data_actual_date"))
@@ -77,11 +82,11 @@ RATES = _t("md_exchange_rate_d", "ds", [
 ], key=("data_actual_date", "currency_rk"))
 
 LEDGERS = _t("md_ledger_account_s", "ds", [
+    Col("ledger_account", LONG, True), Col("start_date", DATE, True), Col("end_date", DATE),
     Col("chapter", TEXT, max_len=30), Col("chapter_name", TEXT), Col("section_number", INT),
     Col("section_name", TEXT), Col("subsection_name", TEXT), Col("ledger1_account", LONG),
-    Col("ledger1_account_name", TEXT), Col("ledger_account", LONG, True),
-    Col("ledger_account_name", TEXT), Col("characteristic", TEXT, max_len=30),
-    Col("start_date", DATE, True), Col("end_date", DATE),
+    Col("ledger1_account_name", TEXT), Col("ledger_account_name", TEXT),
+    Col("characteristic", TEXT, max_len=30),
 ], key=("ledger_account", "start_date"))
 
 POSTINGS = _t("ft_posting_f", "ds", [
