@@ -24,32 +24,27 @@ QUARANTINE = "quarantine"
 def apply_extract_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     parsed = X.parse_extracts(batch)
     files = [r[0] for r in batch.select("file_name").distinct().collect()]
-    facts = []
-    for spec in loading.TABLES:
-        if not any(n.endswith(f"{spec.name}.csv") for n in files):
-            continue
-        l = loading.load_table(parsed, spec)
+    touched = [spec for spec in loading.TABLES if any(n.endswith(f"{spec.name}.csv") for n in files)]
+    if not touched:
+        return
+    loads = loading.settle([loading.load_table(parsed, spec) for spec in touched])
+    facts = None
+    for l in loads:
         out_cols = l.table.columns
         try:
-            current = store.current(spec.name)
+            current = store.current(l.spec.name)
         except FileNotFoundError:
             current = None
         others = current.where(~F.col("file_name").isin(files)) if current is not None else None
         pool = l.table if others is None else others.select(*out_cols).unionByName(l.table)
-        merged = (loading.keep_last(pool, [F.col(k) for k in spec.key], F.struct("file_name", "line_no"))
-                  if spec.key else pool).select(*out_cols)
-        store.publish(merged, spec.name)
-        facts.append(l.headers.select("file_name").join(l.line_counts, "file_name", "left")
-                     .join(l.rejected, "file_name", "left")
-                     .select("file_name", F.lit(spec.name).alias("table_name"),
-                             F.coalesce("lines_read", F.lit(0)).cast("long").alias("lines_read"),
-                             F.col("reason")))
-    if not facts:
-        return
-    all_facts = facts[0]
-    for f in facts[1:]:
-        all_facts = all_facts.unionByName(f)
-    all_facts.write.mode("overwrite").parquet(f"{store.path(FILE_FACTS)}/batch_id={batch_id}")
+        merged = (loading.keep_last(pool, [F.col(k) for k in l.spec.key], F.struct("file_name", "line_no"))
+                  if l.spec.key else pool).select(*out_cols)
+        store.publish(merged, l.spec.name)
+        f = (l.headers.join(l.line_counts, "file_name", "left").join(l.rejected, "file_name", "left")
+             .select("file_name", F.lit(l.spec.name).alias("table_name"),
+                     F.coalesce("lines_read", F.lit(0)).cast("long").alias("lines_read"), "reason"))
+        facts = f if facts is None else facts.unionByName(f)
+    facts.write.mode("overwrite").parquet(f"{store.path(FILE_FACTS)}/batch_id={batch_id}")
 
 
 def load_report_from_store(store: Store, table_names) -> DataFrame:
