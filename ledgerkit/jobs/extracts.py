@@ -172,28 +172,32 @@ QUARANTINE = "quarantine"
 
 
 def write_loads(store: Store, loads: list, skip: set[str] = frozenset()) -> dict[str, int]:
-    """Publish each accepted table and quarantine rejected files, auditing each table.
+    """Publish the accepted tables together and quarantine rejected files, auditing each table.
 
-    Every table is validated by construction (rejected files never reach it)
-    and becomes current in one commit, so a reader never sees it half loaded.
-    Returns rows written per table.
+    Every table is validated by construction (rejected files never reach it).
+    All new versions are written first and become current in one commit, so a
+    reader sees either all the old tables or all the new ones.  Returns rows
+    written per table.
     """
     audit = AuditLog(store)
     todo = [l for l in loads if l.spec.name not in skip]
-    if todo:
-        rejected = todo[0].rejected.withColumn("table_name", F.lit(todo[0].spec.name))
-        for l in todo[1:]:
-            rejected = rejected.unionByName(l.rejected.withColumn("table_name", F.lit(l.spec.name)))
-        store.append(rejected, QUARANTINE)
-    written = {}
-    for l in todo:
-        run = audit.start(f"load_{l.spec.name}")
-        try:
-            written[l.spec.name] = store.publish(l.table, l.spec.name)
-        except Exception as exc:
-            audit.failure(run, f"load_{l.spec.name}", f"{type(exc).__name__}: {exc}")
-            raise
-        audit.success(run, f"load_{l.spec.name}", written[l.spec.name])
+    if not todo:
+        return {}
+    runs = audit.start_many([f"load_{l.spec.name}" for l in todo])
+    rejected = todo[0].rejected.withColumn("table_name", F.lit(todo[0].spec.name))
+    for l in todo[1:]:
+        rejected = rejected.unionByName(l.rejected.withColumn("table_name", F.lit(l.spec.name)))
+    store.append(rejected, QUARANTINE)
+    versions, written = {}, {}
+    try:
+        for l in todo:
+            versions[l.spec.name], written[l.spec.name] = store.write_version(l.table, l.spec.name)
+        store.commit(versions)
+    except Exception as exc:
+        for l in todo:
+            audit.failure(runs[f"load_{l.spec.name}"], f"load_{l.spec.name}", f"{type(exc).__name__}: {exc}")
+        raise
+    audit.success_many({f"load_{t}": (runs[f"load_{t}"], n) for t, n in written.items()})
     return written
 
 

@@ -65,9 +65,27 @@ class AuditLog:
         self.spark = store.spark
 
     def _event(self, log_id: int, process: str, status: str, rows=None, message=None) -> None:
+        self._events([(log_id, process, status, rows, message)])
+
+    def _events(self, items) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        row = [(time.time_ns(), log_id, process, now, status, rows, message)]
-        self.store.append(self.spark.createDataFrame(row, AUDIT_EVENTS.schema), EVENTS_TABLE)
+        base = time.time_ns()
+        rows = [(base + i, log_id, process, now, status, n, message)
+                for i, (log_id, process, status, n, message) in enumerate(items)]
+        self.store.append(self.spark.createDataFrame(rows, AUDIT_EVENTS.schema).coalesce(1), EVENTS_TABLE)
+
+    def start_many(self, processes) -> dict[str, int]:
+        """Open one run per process with a single append."""
+        base = time.time_ns() // 1000
+        ids = {p: base + i for i, p in enumerate(processes)}
+        if ids:
+            self._events([(ids[p], p, "STARTED", None, None) for p in processes])
+        return ids
+
+    def success_many(self, results: dict[str, tuple[int, int]]) -> None:
+        """Close runs as SUCCESS with a single append; ``results`` maps process to (log_id, rows)."""
+        if results:
+            self._events([(log_id, p, "SUCCESS", rows, None) for p, (log_id, rows) in results.items()])
 
     def start(self, process: str, log_id: int | None = None) -> int:
         log_id = log_id if log_id is not None else time.time_ns() // 1000

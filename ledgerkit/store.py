@@ -79,15 +79,24 @@ class Store:
         df.write.mode("append").parquet(self.path(table))
 
     # -- whole-table versions ------------------------------------------------
+    def write_version(self, df: DataFrame, table: str) -> tuple[str, int]:
+        """Write ``df`` as a new, not yet current version of ``table``; returns (version, rows)."""
+        version = f"{time.time_ns():020d}"
+        written = Observation(f"version_{table}_{version}")
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.path(table)}/version={version}")
+        return version, int(written.get["rows"])
+
+    def commit(self, versions: dict[str, str]) -> None:
+        """Make the given versions current together: one appended file of commit rows."""
+        rows = sorted(versions.items())
+        self.spark.createDataFrame(rows, "table_name string, version string").coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/_commits")
+
     def publish(self, df: DataFrame, table: str) -> int:
         """Write ``df`` as a new version of ``table`` and commit it; returns rows written."""
-        version = f"{time.time_ns():020d}"
-        target = f"{self.path(table)}/version={version}"
-        written = Observation(f"publish_{table}_{version}")
-        df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(target)
-        commit = self.spark.createDataFrame([(table, version)], "table_name string, version string")
-        commit.write.mode("append").parquet(f"{self.root}/_commits")
-        return int(written.get["rows"])
+        version, rows = self.write_version(df, table)
+        self.commit({table: version})
+        return rows
 
     def current(self, table: str, schema=None) -> DataFrame:
         try:
