@@ -13,6 +13,8 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from ledgerkit.operators.sizing import RECOMMENDED_CONF
+
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerkit")
@@ -23,7 +25,10 @@ def main(argv=None) -> None:
     kwargs = dict(zip([k.lstrip("-") for k in extra[0::2]], extra[1::2]))
     module, function = args.job.rsplit(".", 1)
     job = getattr(importlib.import_module(f"ledgerkit.jobs.{module}"), function)
-    spark = SparkSession.builder.appName(f"ledgerkit {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"ledgerkit {args.job}")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     job(spark, args.source_dir, **kwargs).write.mode("overwrite").parquet(args.output_dir)
 
 
