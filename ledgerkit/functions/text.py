@@ -26,18 +26,15 @@ def decimal_comma_text(c: Column) -> Column:
 
 def parse_decimal(c: Column, dtype=MONEY) -> Column:
     """Exact decimal from text with a comma or dot mark; anything else is NULL."""
-    t = F.trim(c)
-    ok = t.rlike(DECIMAL_TEXT)
-    return F.when(ok, F.translate(t, ",", ".").try_cast(dtype))
+    return F.when(c.rlike(DECIMAL_TEXT), F.translate(c, ",", ".").try_cast(dtype))
 
 
 def normalize_code(c: Column, width: int = 3) -> Column:
     """Numeric code: empty is '0'; the integer part without leading zeros, cut to width."""
-    t = F.trim(c)
-    int_part = F.regexp_extract(t, r"^([0-9]+)", 1)
+    int_part = F.regexp_extract(c, r"^([0-9]+)", 1)
     no_zeros = F.regexp_replace(int_part, r"^0+(?=[0-9])", "")
-    return (F.when(c.isNull() | (t == ""), F.lit("0"))
-             .when(t.rlike(CODE_TEXT), F.substring(no_zeros, 1, width)))
+    return (F.when(c.isNull() | (c == ""), F.lit("0"))
+             .when(c.rlike(CODE_TEXT), F.substring(no_zeros, 1, width)))
 
 
 def iso_date_text(c: Column) -> Column:

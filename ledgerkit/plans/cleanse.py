@@ -94,10 +94,9 @@ def cleanse_wide(raw: DataFrame, spec: TableSpec) -> DataFrame:
         elif c.name in CODE_COLUMNS:
             out.append(normalize_code(v).alias(c.name))
         elif isinstance(c.dtype, (LongType, IntegerType)):
-            t = F.trim(v)
-            ok = t.rlike(INTEGER_TEXT)
-            out += [F.when(ok, t.try_cast(c.dtype)).alias(c.name),
-                    (v.isNotNull() & (~ok | t.try_cast(c.dtype).isNull())).alias(f"_bad_{c.name}")]
+            ok = v.rlike(INTEGER_TEXT)
+            out += [F.when(ok, v.try_cast(c.dtype)).alias(c.name),
+                    (v.isNotNull() & (~ok | v.try_cast(c.dtype).isNull())).alias(f"_bad_{c.name}")]
         else:
             n = truncation_length(c.name)
             out.append((F.substring(v, 1, n) if n else v).alias(c.name))
