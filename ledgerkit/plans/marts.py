@@ -61,7 +61,7 @@ def posting_legs(postings: DataFrame, first, last) -> DataFrame:
 def daily_sides(postings: DataFrame, first, last) -> DataFrame:
     """Native credit and debit sums per (day, account) over both legs.
 
-    Summing legs reproduces the reference rules: NULL amounts are ignored, the
+    Summing legs gives the turnover rules directly: NULL amounts are ignored, the
     absent side is 0, and a side is NULL only when all its amounts are NULL
     and the account has no leg on the other side.
     """
