@@ -19,7 +19,6 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +26,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.llm.token_pool import TokenPool, ends_of
+
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A longer piece would need a matrix row of quadratic work; it is merged with a queue instead, in the same order.
 LONGEST_ROW = 256
-#: Distinct stretches of text that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
 #: White space as the split pattern means it, which leaves out four control characters, then other characters.
 _STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+").findall
 NO_MERGE = np.int32(np.iinfo(np.int32).max)
@@ -87,12 +86,7 @@ class ByteBpe:
         self.rank = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
         self.token = {rank: token for token, rank in self.rank.items()}
         self.split = regex.compile(pattern).findall
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop remembered stretches: their numbers, and their token ids in ``pool`` by start and length."""
-        self.number: dict[str, int] = {}
-        self.pool, self.start, self.length = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool = TokenPool(self.encode_stretches)
 
     @cached_property
     def pairs(self) -> PairTable:
@@ -168,16 +162,10 @@ class ByteBpe:
             ids.update(zip((piece for piece, _ in group), self.merge_rows(rows)))
         return ids
 
-    def learn(self, stretches: list[str]) -> None:
-        """Number new stretches and append their token ids to ``pool``."""
+    def encode_stretches(self, stretches: list[str]) -> list[np.ndarray]:
         split = [self.split(stretch) for stretch in stretches]
         ids = self.encode_pieces(set().union(*split))
-        tokens = [np.concatenate([*map(ids.__getitem__, pieces)]) if len(pieces) > 1 else ids[pieces[0]] for pieces in split]
-        self.number.update(zip(stretches, range(len(self.length), len(self.length) + len(tokens))))
-        length = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.start = np.append(self.start, len(self.pool) + np.cumsum(length) - length)
-        self.length = np.append(self.length, length)
-        self.pool = np.concatenate([self.pool, *tokens])
+        return [np.concatenate([*map(ids.__getitem__, pieces)]) if len(pieces) > 1 else ids[pieces[0]] for pieces in split]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and where each text's tokens end.
@@ -185,17 +173,8 @@ class ByteBpe:
         No piece holds white space after another character, so a text is first
         cut there; each distinct stretch is split and merged once.
         """
-        if len(self.number) > REMEMBERED:
-            self.forget()
-        stretches = [_STRETCH(text) for text in texts]
-        if new := set().union(*stretches).difference(self.number):
-            self.learn([*new])
-        counts = np.fromiter(map(len, stretches), np.int64, len(texts))
-        at = np.fromiter(map(self.number.__getitem__, chain.from_iterable(stretches)), np.int64, counts.sum())
-        length = self.length[at]
-        ends = np.cumsum(length)
-        ids = self.pool[np.repeat(self.start[at] - ends + length, length) + np.arange(length.sum())]
-        return ids, np.append(0, ends)[np.cumsum(counts)]
+        numbers, counts = self.pool.numbers([_STRETCH(text) for text in texts])
+        return self.pool.tokens(numbers), ends_of(self.pool.length[numbers], counts)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.token.__getitem__, ids))

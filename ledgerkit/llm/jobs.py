@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import byte_bpe, decontamination, line_dedup, sharding
+from ledgerkit.llm import (byte_bpe, decontamination, fertility, line_dedup, near_copies, secret_scan, sharding,
+                           substring_dedup, url_rules)
 from ledgerkit.llm.tables import source
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,3 +59,46 @@ def shared_line_drops(spark: SparkSession, source_dir: str) -> DataFrame:
     return lines.select("doc.doc_id", F.size("lines").cast("long").alias("n_lines"),
                         (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
                         digest(F.array_join("kept", "\n")).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block for each page; labels of low quality or toxicity, joined by page number, train the mined rules."""
+    pages = source(spark, source_dir, "pages").select("page_id", "url")
+    labels = source(spark, source_dir, "labels").select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return url_rules.judge(pages, pages.join(labels, "page_id").select("url", "bad"))
+
+
+def document_quality(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Measures of each document's words and tokens, and whether it is kept."""
+    docs = source(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    measured = fertility.measure(docs, tokenizer_file(PIECES, tokenizer_dir))
+    return measured.select("doc_id", *(f"fertility.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+                           fertility.base_failed().alias("base_failed"), fertility.accepted().alias("kept"),
+                           *(f"fertility.{c}" for c in ("chars_per_token", "byte_share", "entropy_share")))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of each document removed because an earlier document has the same passage."""
+    cut = substring_dedup.remove_repeats(source(spark, source_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("intervals", F.lit(0).cast("long"), lambda n, i: n + i["end"] - i["first"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_copies.near_copies(source(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials found in each document, as kind:start:end."""
+    found = secret_scan.find_secrets(source(spark, source_dir, "documents").select("doc_id", "text")).select("doc_id", "spans")
+    base = [r.kind for r in secret_scan.BASE_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, base), digest(listed(F.filter("spans", lambda s: s["kind"].isin(base)))).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

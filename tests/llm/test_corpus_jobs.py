@@ -58,3 +58,30 @@ def test_document_tokens(spark, folders):
             ids = encoding.encode_ordinary(t or "")
             want[k] = (len(ids), brute.sha(",".join(map(str, ids))), brute.sha(t or ""))
         assert {r[0]: tuple(r[1:]) for r in jobs.document_tokens(spark, folder).collect()} == want
+
+
+def test_repeated_passages(spark, folders):
+    for folder, docs, _ in folders:
+        want = {k: (n, n - len(kept), brute.sha(" ".join(kept))) for k, (n, kept) in brute.repeated_passages(docs).items()}
+        assert {r[0]: tuple(r[1:]) for r in jobs.repeated_passages(spark, folder).collect()} == want
+        assert any(w[1] for w in want.values())
+
+
+def test_near_copy_groups(spark, folders):
+    for folder, docs, _ in folders:
+        assert {r[0]: tuple(r[1:]) for r in jobs.near_copy_groups(spark, folder).collect()} == brute.near_copies(docs)
+
+
+def test_document_quality(spark, folders):
+    for folder, docs, _ in folders:
+        rows = jobs.document_quality(spark, folder).collect()
+        assert {r[0]: tuple(r[1:7]) for r in rows} == {k: brute.quality(t) for k, t in docs}
+        assert not any(r.kept and r.base_failed for r in rows)
+
+
+def test_secret_spans(spark, folders):
+    for folder, docs, _ in folders:
+        for r in jobs.secret_spans(spark, folder).collect():
+            want = brute.secrets(dict(docs)[r.doc_id])
+            assert r.base_sha256 == brute.sha(",".join(want))
+            assert set(want) <= set(r.spans.split(",")) | {""}
