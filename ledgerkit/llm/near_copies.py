@@ -8,7 +8,8 @@ keys in pairs of neighbours, taken from a prefix twice as long: sets that
 share no rare key always share such a pair, because each set holds too few
 shingles of its own to come between all of the shared ones.
 
-Keys join classes into candidate groups.  Each group's sets are then compared
+A set whose rarest shingles are mostly its own cannot be like any other and goes
+first.  Keys join the other classes into candidate groups.  Each group's sets are then compared
 exactly; a class is compared only with those not yet linked to its component,
 so a large group of near copies does not cost all of its pairs.  Groups too
 large for one task are divided into blocks, and every pair of blocks is
@@ -81,30 +82,57 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(profile, "doc_id bigint, set bigint, n_shingles bigint, frequent array<struct<shingle: bigint, sets: bigint>>")
 
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a set is found: rare shingles of its prefix, pairs of frequent ones of the longer prefix."""
+#: What a key is for: counting shared shingles, linking, or both.
+COUNT, LINK = 1, 2
+
+
+def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a set and what each is for; ``frequent`` is sorted.
+
+    Two alike sets share at least one shingle of their prefixes, and at least
+    n + 1 if both prefixes are n longer; ``shared_keys`` says how many a set
+    must share to be like any other.
+    """
     own = len(shingles) * (100 - percent) // 100  # shingles that the other set may lack
-    often = np.isin(shingles, frequent)
+    often = np.zeros(len(shingles), bool)
+    if len(frequent):
+        often = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
     order = np.concatenate([shingles[~often], shingles[often]])
-    rare = order[:min(own + 1, len(order) - often.sum())]
-    pairs = order[len(order) - often.sum():2 * len(shingles) * (100 - percent) // 100 + 2]
-    return np.concatenate([rare, mix(pairs[:-1] ^ mix(pairs[1:]))])
+    rare = len(order) - int(often.sum())
+    single = order[:own + own // 2 + 1]
+    pairs = order[rare:2 * len(shingles) * (100 - percent) // 100 + 2]
+    use = np.full(len(single), COUNT, np.int8)
+    use[:min(own + 1, rare)] |= LINK
+    return np.concatenate([single, mix(pairs[:-1] ^ mix(pairs[1:]))]), np.append(use, np.full(max(0, len(pairs) - 1), LINK, np.int8))
+
+
+def shared_keys(n: int, percent: int) -> int:
+    """How many counted keys of a set of ``n`` shingles any alike set shares; the other may be smaller."""
+    return -(-n * percent // 100) * (100 - percent) // 100 // 2 + 1
 
 
 def _candidates(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Links from every set to the least set that shares a key."""
+    """Links between sets that share a key, among those that share enough keys to be like any other."""
     held = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(size)
         for batch in batches:
             sets = {set_id(s): s for s in shingler.sets(batch.column("text")) if len(s)}
-            found = [index_keys(s, held.value, percent).view(np.int64) for s in sets.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *found])),
-                                              pa.array(np.repeat(np.array([*sets], np.int64), [*map(len, found)]))], names=["key", "a"])
-
-    rows = docs.select("text").mapInArrow(keys, "key bigint, a bigint")
-    return rows.withColumn("b", F.min("a").over(Window.partitionBy("key"))).where("a != b").select("a", "b").distinct()
+            found = [index_keys(s, held.value, percent) for s in sets.values()]
+            lengths = [len(k) for k, _ in found]
+            need = np.array([shared_keys(len(s), percent) for s in sets.values()], np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in found)]).view(np.int64)),
+                 pa.array(np.repeat(np.array([*sets], np.int64), lengths)), pa.array(np.repeat(need, lengths)),
+                 pa.array(np.concatenate([np.zeros(0, np.int8), *(u for _, u in found)]))], names=["key", "a", "need", "use"])
+
+    rows = docs.select("text").mapInArrow(keys, "key bigint, a bigint, need int, use tinyint")
+    by_key, by_set = Window.partitionBy("key"), Window.partitionBy("a")
+    shared = rows.withColumn("shared", F.min("a").over(by_key) != F.max("a").over(by_key)).where("shared").drop("shared").distinct()
+    counted = F.sum(F.col("use").bitwiseAND(COUNT)).over(by_set)
+    able = shared.withColumn("counted", counted).where("counted >= need").where(F.col("use") >= LINK).select("key", "a")
+    return able.withColumn("b", F.min("a").over(by_key)).where("a != b").select("a", "b").distinct()
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
