@@ -18,7 +18,8 @@ def decimal_comma_text(c: Column) -> Column:
 
     ``0`` becomes ``0,0``, ``129554`` becomes ``129554,0`` and ``12.5`` ``12,5``.
     """
-    plain = c.cast("string")
+    # A plain cast may write small numbers with an exponent, depending on the session.
+    plain = F.translate(F.format_number(c.cast(MONEY), 8), ",", "")
     trimmed = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
     trimmed = F.regexp_replace(trimmed, r"\.$", ".0")
     return F.translate(trimmed, ".", ",")

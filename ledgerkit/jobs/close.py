@@ -51,22 +51,28 @@ class MonthClose:
     def balance_mart(self) -> DataFrame:
         return self.store.read(BALANCE, S.BALANCE_MART.schema)
 
+    def stored_balances(self, day: dt.date) -> DataFrame:
+        return self.balance_mart().where(F.col("on_date") == F.lit(day))
+
     def seed(self, seed_date=marts.SEED_DATE) -> dict:
         s = as_day(seed_date)
         L = self.ledger
         return self._step("seed_opening_balances", "seed", lambda: self.store.replace_days(
             marts.seed_opening_balances(L.balances, L.rates, s), BALANCE, "on_date", [s]))
 
-    def turnover(self, first, last) -> dict:
+    def turnover(self, first, last, days=None) -> dict:
+        """Turnovers for [first, last], or for only ``days`` of that range."""
         L = self.ledger
         df = marts.account_turnover_range(L.postings, L.accounts, L.rates, first, last)
         return self._step("account_turnover", "turnover", lambda: self.store.replace_days(
-            df, TURNOVER, "on_date", days_between(first, last)))
+            df, TURNOVER, "on_date", days or days_between(first, last)))
 
     def balance(self, first, last) -> dict:
-        """Balances for [first, last] from the stored day before ``first``."""
+        """Balances for [first, last] from the stored day before ``first``, which must be there."""
         a = as_day(first)
-        prior = self.balance_mart().where(F.col("on_date") == F.lit(a - dt.timedelta(days=1)))
+        prior = self.stored_balances(a - dt.timedelta(days=1))
+        if prior.isEmpty():
+            raise ValueError(f"no balances are stored for {a - dt.timedelta(days=1)}; balances of {a} cannot start without them")
         turnover = self.turnover_mart().where(F.col("on_date").between(F.lit(a), F.lit(as_day(last))))
         df = marts.account_balance_range(prior, turnover, self.ledger.accounts, a, last)
         return self._step("account_balance", "balance", lambda: self.store.replace_days(

@@ -76,7 +76,7 @@ def join_rate_or_default(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each (day, account) turnover with the rate it converts at; no rate means 1."""
     t = marts.account_turnover_range(*_ptr(spark, source_dir), FIRST, LAST, with_version=True)
     return t.select("on_date", "account_rk", "currency_rk",
-                    F.coalesce("rate", unit_rate()).cast(RATE).alias("rate"), ~F.col("rate_found").alias("defaulted"))
+                    F.coalesce("rate", unit_rate()).cast(RATE).alias("rate"), (~F.col("rate_found") | F.col("rate").isNull()).alias("defaulted"))
 
 
 def sum_converted(spark: SparkSession, source_dir: str) -> DataFrame:

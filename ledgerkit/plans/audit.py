@@ -96,7 +96,7 @@ class AuditLog:
         self._event(log_id, process, "SUCCESS", rows, message)
 
     def failure(self, log_id: int, process: str, message: str) -> None:
-        self._event(log_id, process, "FAILED", None, message[:4000])
+        self._event(log_id, process, "FAILED", None, message)
 
     def slices(self, log_id: int, step: str, counts: dict) -> None:
         rows = [(log_id, step, d, int(n)) for d, n in sorted(counts.items())]

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +56,10 @@ def reporting_accounts(accounts: DataFrame, ledgers: DataFrame, periods: DataFra
 def month_facts(balance_mart: DataFrame, turnover_mart: DataFrame, periods: DataFrame) -> DataFrame:
     """Per (from_date, account_rk): opening, debit, credit and closing in roubles."""
     p = F.broadcast(periods)
+    months = [(r.from_date, r.to_date, r.open_date) for r in periods.collect()]  # a row for each requested month
+    # Literal dates prune the marts' day partitions; the joins below would read every stored day.
+    balance_mart = balance_mart.where(F.col("on_date").isin({d for _, last, before in months for d in (last, before)}))
+    turnover_mart = turnover_mart.where(reduce(or_, (F.col("on_date").between(F.lit(a), F.lit(z)) for a, z, _ in months), F.lit(False)))
     bal = balance_mart.select("on_date", "account_rk", "balance_out_rub")
     opening = bal.join(p, bal.on_date == p.open_date).select(
         "from_date", "account_rk", F.col("balance_out_rub").alias("bin"),

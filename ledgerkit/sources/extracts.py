@@ -75,7 +75,7 @@ def decode(line: Column, encoding: Column) -> Column:
     text = F.when(encoding == "utf-8", F.decode(line, "UTF-8"))
     for name in ENCODINGS[1:]:
         text = text.when(encoding == name, F.translate(latin1, _LATIN1_HIGH, _code_page(name)))
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def decoded_lines(lines: DataFrame) -> DataFrame:

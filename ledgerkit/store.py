@@ -40,8 +40,8 @@ class Store:
         """The table's rows; with ``schema``, an empty table when none was written yet."""
         try:
             return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
             return self.spark.createDataFrame([], schema)
 

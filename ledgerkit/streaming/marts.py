@@ -10,6 +10,8 @@ stream then re-rolls balances from the earliest affected day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +68,9 @@ def start_turnover_stream(postings_stream: DataFrame, mc: MonthClose, checkpoint
     def each(batch: DataFrame, batch_id: int) -> None:
         days = apply_turnover_batch(mc, batch, a, b)
         if with_balances and days:
-            mc.balance(days[0], b)
+            # Days before the first batch's earliest day have no balances yet: start after the seed.
+            known = not mc.stored_balances(days[0] - dt.timedelta(days=1)).isEmpty()
+            mc.balance(days[0] if known else as_day(seed_date) + dt.timedelta(days=1), b)
 
     return (running_sides(postings_stream, a, b).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(each).start())
