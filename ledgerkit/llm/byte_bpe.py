@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.token_pool import TokenPool, ends_of
+from ledgerkit.llm.token_pool import TokenPool, ends_of, slices
 
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -195,8 +195,11 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = vocabulary(ranks.value)
         for texts in batches:
-            ids, ends = bpe.encode([text or "" for text in texts.to_pylist()])
-            yield pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
+            parts = []
+            for part in slices([text or "" for text in texts.to_pylist()]):
+                ids, ends = bpe.encode(part)
+                parts.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids)))
+            yield pa.concat_arrays(parts)
 
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(F.col("text")))
 

@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.token_pool import TokenPool, ends_of
+from ledgerkit.llm.token_pool import TokenPool, ends_of, slices
 from ledgerkit.llm.word_windows import Rolling, mix
 
 
@@ -120,8 +120,11 @@ def measure(docs: DataFrame, model_path: str, column: str = "fertility") -> Data
     @F.arrow_udf("struct<" + ", ".join(f"{k}: {v}" for k, v in MEASURES.items()) + ">")
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = meter(model.value).measure([text or "" for text in texts.to_pylist()])
-            yield pa.StructArray.from_arrays([pa.array(found[k]) for k in MEASURES], names=[*MEASURES])
+            parts = []
+            for part in slices([text or "" for text in texts.to_pylist()]):
+                found = meter(model.value).measure(part)
+                parts.append(pa.StructArray.from_arrays([pa.array(found[k]) for k in MEASURES], names=[*MEASURES]))
+            yield pa.concat_arrays(parts)
 
     return docs.withColumn(column, measures.asNondeterministic()(F.col("text")))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -15,7 +15,7 @@ class TokenPool:
     pool starts afresh, which bounds its memory and changes no result.
     """
 
-    def __init__(self, tokenize: Callable[[list], Sequence[np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, tokenize: Callable[[list], Sequence[np.ndarray]], limit: int = 600_000):
         self.tokenize, self.limit = tokenize, limit
         self.forget()
 
@@ -46,3 +46,15 @@ class TokenPool:
 def ends_of(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Where each group ends, when groups of ``counts`` elements have elements of these lengths."""
     return np.append(0, np.cumsum(lengths))[np.cumsum(counts)]
+
+
+def slices(texts: list[str], characters: int = 4_000_000) -> Iterator[list[str]]:
+    """``texts`` in runs of about so many characters, so that their words do not all exist at once."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= characters:
+            yield texts[first:i + 1]
+            first, size = i + 1, 0
+    if first < len(texts) or not texts:
+        yield texts[first:]
