@@ -18,7 +18,7 @@ import base64
 import heapq
 import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.token_pool import TokenPool, ends_of, slices
+from ledgerkit.llm.token_pool import TokenPool, ends_of, resident, slices
 
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -180,12 +180,6 @@ class ByteBpe:
         return b"".join(map(self.token.__getitem__, ids))
 
 
-@lru_cache(maxsize=1)
-def vocabulary(ranks: bytes) -> ByteBpe:
-    """Built once in each Python worker."""
-    return ByteBpe(ranks)
-
-
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``docs`` with a column ``token_ids``; ``ranks_path`` names the vocabulary's rank file."""
     with open(ranks_path, "rb") as file:  # a published vocabulary, under a megabyte
@@ -193,7 +187,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = vocabulary(ranks.value)
+        bpe = resident(ByteBpe, ranks.value)
         for texts in batches:
             parts = []
             for part in slices([text or "" for text in texts.to_pylist()]):
@@ -211,7 +205,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = vocabulary(ranks.value)
+        bpe = resident(ByteBpe, ranks.value)
         for ids in batches:
             yield pa.array([bpe.decode(row.as_py() or []) for row in ids], pa.binary())
 

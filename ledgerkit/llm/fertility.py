@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.token_pool import TokenPool, ends_of, slices
+from ledgerkit.llm.token_pool import TokenPool, ends_of, resident, slices
 from ledgerkit.llm.word_windows import Rolling, mix
 
 
@@ -106,12 +105,6 @@ class Meter:
                 "entropy_share": entropy / np.log2(np.clip(n_tokens, 2, len(self.is_byte)))}
 
 
-@lru_cache(maxsize=1)
-def meter(model: bytes) -> Meter:
-    """Built once in each Python worker."""
-    return Meter(model)
-
-
 def measure(docs: DataFrame, model_path: str, column: str = "fertility") -> DataFrame:
     """``docs`` with a struct column of measures; ``model_path`` names a sentencepiece model."""
     with open(model_path, "rb") as file:  # a published vocabulary, under a megabyte
@@ -122,7 +115,7 @@ def measure(docs: DataFrame, model_path: str, column: str = "fertility") -> Data
         for texts in batches:
             parts = []
             for part in slices([text or "" for text in texts.to_pylist()]):
-                found = meter(model.value).measure(part)
+                found = resident(Meter, model.value).measure(part)
                 parts.append(pa.StructArray.from_arrays([pa.array(found[k]) for k in MEASURES], names=[*MEASURES]))
             yield pa.concat_arrays(parts)
 

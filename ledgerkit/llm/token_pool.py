@@ -8,6 +8,21 @@ from itertools import chain
 import numpy as np
 
 
+_resident: dict[tuple, object] = {}
+
+
+def resident(build: Callable, data: bytes):
+    """``build(data)``, kept for later tasks of this Python worker until something else is built.
+
+    Workers outlive a job, so only one vocabulary with its remembered strings stays in memory.
+    """
+    key = (build.__qualname__, hash(data))
+    if key not in _resident:
+        _resident.clear()
+        _resident[key] = build(data)
+    return _resident[key]
+
+
 class TokenPool:
     """Tokens of distinct strings in one array, so that those of many texts are gathered at once.
 
@@ -15,7 +30,7 @@ class TokenPool:
     pool starts afresh, which bounds its memory and changes no result.
     """
 
-    def __init__(self, tokenize: Callable[[list], Sequence[np.ndarray]], limit: int = 600_000):
+    def __init__(self, tokenize: Callable[[list], Sequence[np.ndarray]], limit: int = 300_000):
         self.tokenize, self.limit = tokenize, limit
         self.forget()
 
@@ -48,7 +63,7 @@ def ends_of(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(lengths))[np.cumsum(counts)]
 
 
-def slices(texts: list[str], characters: int = 4_000_000) -> Iterator[list[str]]:
+def slices(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]:
     """``texts`` in runs of about so many characters, so that their words do not all exist at once."""
     first = size = 0
     for i, text in enumerate(texts):
