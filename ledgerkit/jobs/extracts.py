@@ -8,6 +8,9 @@ the load jobs write the typed detail tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from ledgerkit.functions.text import normalize_code, parse_decimal
 from ledgerkit.plans import cleanse as C
 from ledgerkit.plans import loading
 from ledgerkit.plans.audit import AuditLog
-from ledgerkit.session import store_root
+from ledgerkit.session import store_root, written
 from ledgerkit.sources import extracts as X
 from ledgerkit.sources.tables import read_table
 from ledgerkit.store import Store
@@ -35,7 +38,7 @@ def csv_detect_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_detect_delimiter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.file_dialects(X.decoded_lines(_lines(spark, source_dir)))
+    return X.file_dialects(_lines(spark, source_dir))
 
 
 def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,22 +102,11 @@ def load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min(F.when(v.isNotNull(), F.struct(F.col("line_no"), v.alias("v")))).getField("v").alias("sample"))
 
 
-def _loads(spark: SparkSession, source_dir: str, extracts: X.ParsedExtracts | None = None):
-    lines = _lines(spark, source_dir)
-    extracts = extracts or X.parse_extracts(lines)
-    return lines, [loading.load_table(extracts, spec) for spec in loading.TABLES]
-
-
-def parse_to_store(store: Store, lines: DataFrame) -> X.ParsedExtracts:
-    """Decode and split all lines once and keep the result as a written table.
-
-    The six table loads then read the written fields instead of re-decoding
-    the raw bytes, and a restarted load can start from them.
-    """
-    parsed = X.parse_extracts(lines)
-    parsed.headers.write.mode("overwrite").parquet(store.path("_parsed_headers"))
-    parsed.data.write.mode("overwrite").parquet(store.path("_parsed_lines"))
-    return X.ParsedExtracts(store.read("_parsed_headers"), store.read("_parsed_lines"))
+def _loads(spark: SparkSession, source_dir: str) -> list[loading.TableLoad]:
+    """All six loads over lines that are decoded, split and written once."""
+    parsed = X.parse_extracts(_lines(spark, source_dir))
+    parsed = X.ParsedExtracts(written(parsed.headers, "headers"), written(parsed.data, "parsed-lines"))
+    return [loading.load_table(parsed, spec) for spec in loading.TABLES]
 
 
 def _union(frames):
@@ -125,23 +117,94 @@ def _union(frames):
 
 
 def dedup_keep_last(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, loads = _loads(spark, source_dir)
+    loads = _loads(spark, source_dir)
     return _union([l.kept_in_file.select("file_name", "line_no") for l in loads])
 
 
 def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, loads = _loads(spark, source_dir)
+    loads = _loads(spark, source_dir)
     return _union([l.conform for l in loads])
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, loads = _loads(spark, source_dir)
+    loads = _loads(spark, source_dir)
     return _union([l.checks for l in loads])
 
 
-def _load_one(spark, source_dir, spec: S.TableSpec) -> DataFrame:
-    lines = _lines(spark, source_dir).where(loading.is_file_of(spec))
-    return loading.load_table(X.parse_extracts(lines), spec).table
+PARSED, QUARANTINE = "_parsed", "quarantine"
+
+
+def parse_to_store(store: Store, lines: DataFrame, run: int) -> X.ParsedExtracts:
+    """Decode and split all lines once and keep the result under the run's id, or find what is kept there.
+
+    The headers are written last, so lines that have headers are whole.
+    """
+    headers, data = f"{PARSED}/run={run}/headers", f"{PARSED}/run={run}/lines"
+    if not store.exists(headers):
+        parsed = X.parse_extracts(lines)
+        parsed.data.write.partitionBy("table_name").parquet(store.path(data))
+        parsed.headers.write.parquet(store.path(headers))
+    return X.ParsedExtracts(store.read(headers), store.spark.read.schema(X.ParsedExtracts.DATA).parquet(store.path(data)))
+
+
+def write_tables(store: Store, loads: list[loading.TableLoad], run: int) -> dict[str, int]:
+    """Write each table's new version under the run's id; returns rows per table.
+
+    A version that the run has already finished is kept.  The tables are
+    independent, so small ones do not wait for large ones.
+    """
+    version = run_version(run)
+
+    def write(load: loading.TableLoad) -> int:
+        name = load.spec.name
+        if store.exists(f"{name}/version={version}"):
+            return store.version(name, version).count()
+        return store.write_version(load.table, name, version)[1]
+
+    with ThreadPoolExecutor(len(loads)) as pool:
+        return dict(zip([l.spec.name for l in loads], pool.map(write, loads)))
+
+
+def run_version(run: int) -> str:
+    return f"{run:020d}"
+
+
+def load_tables(store: Store, lines: DataFrame, specs=loading.TABLES, process: str = "load_extract_batch",
+                stopped: int | None = None) -> DataFrame:
+    """Load the given tables from raw lines; returns the load report.
+
+    Rejected files go to the quarantine table.  All new versions are written
+    first and become current in one commit, so a reader sees either all the
+    old tables or all the new ones.  The audit gets a run for the load and one
+    for each table, with rows read and written; if anything fails, they are
+    closed as FAILED and the tables stay as they were.  ``stopped`` names an
+    earlier run over the same lines whose finished work is taken over.
+    """
+    audit = AuditLog(store)
+    steps = {spec.name: f"load_{spec.name}" for spec in specs}
+    runs = audit.start_many(dict.fromkeys([process, *steps.values()]))
+    work = stopped if stopped and store.exists(f"{PARSED}/run={stopped}/headers") else runs[process]
+    try:
+        parsed = parse_to_store(store, lines, work)
+        loads, facts = loading.settle([loading.load_table(parsed, spec) for spec in specs])
+        rows = write_tables(store, loads, work)
+        read = {r[0]: r[1] for r in facts.groupBy("table_name").agg(F.sum("lines_read")).collect()}
+        store.append(facts.where("reason is not null").select("file_name", "reason", "table_name", F.lit(runs[process]).alias("log_id")), QUARANTINE)
+        store.commit(dict.fromkeys(rows, run_version(work)))
+    except Exception as exc:
+        audit.close_many("FAILED", {p: (log_id, None, f"{type(exc).__name__}: {exc}") for p, log_id in runs.items()})
+        raise
+    done = {process: (runs[process], sum(rows.values()), f"read {sum(read.values())} lines")}
+    done |= {steps[t]: (runs[steps[t]], n, f"read {read.get(t, 0)} lines") for t, n in rows.items()}
+    audit.close_many("SUCCESS", done)
+    return loading.load_report(lines, [replace(l, table=store.version(l.spec.name, run_version(work))) for l in loads], facts)
+
+
+def _load_one(spark: SparkSession, source_dir: str, spec: S.TableSpec) -> DataFrame:
+    """Load one table from its files; returns the stored rows."""
+    store = Store(spark, store_root(spark, source_dir, "extract_load"))
+    load_tables(store, _lines(spark, source_dir).where(X.table_of(F.col("file_name")) == spec.name), (spec,), f"load_{spec.name}")
+    return store.current(spec.name)
 
 
 def load_postings_extract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,49 +231,6 @@ def load_ledger_accounts_extract(spark: SparkSession, source_dir: str) -> DataFr
     return _load_one(spark, source_dir, S.LEDGERS)
 
 
-QUARANTINE = "quarantine"
-
-
-def write_loads(store: Store, loads: list, skip: set[str] = frozenset()) -> dict[str, int]:
-    """Publish the accepted tables together and quarantine rejected files, auditing each table.
-
-    Every table is validated by construction (rejected files never reach it).
-    All new versions are written first and become current in one commit, so a
-    reader sees either all the old tables or all the new ones.  Returns rows
-    written per table.
-    """
-    audit = AuditLog(store)
-    todo = [l for l in loads if l.spec.name not in skip]
-    if not todo:
-        return {}
-    runs = audit.start_many([f"load_{l.spec.name}" for l in todo])
-    rejected = todo[0].rejected.withColumn("table_name", F.lit(todo[0].spec.name))
-    for l in todo[1:]:
-        rejected = rejected.unionByName(l.rejected.withColumn("table_name", F.lit(l.spec.name)))
-    store.append(rejected, QUARANTINE)
-    versions, written = {}, {}
-    try:
-        for l in todo:
-            versions[l.spec.name], written[l.spec.name] = store.write_version(l.table, l.spec.name)
-        store.commit(versions)
-    except Exception as exc:
-        for l in todo:
-            audit.failure(runs[f"load_{l.spec.name}"], f"load_{l.spec.name}", f"{type(exc).__name__}: {exc}")
-        raise
-    audit.success_many({f"load_{t}": (runs[f"load_{t}"], n) for t, n in written.items()})
-    return written
-
-
 def load_extract_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every drop into the six detail tables; returns the per-drop load report."""
-    store = Store(spark, store_root(spark, source_dir, "extract_load"))
-    audit = AuditLog(store)
-    run = audit.start("load_extract_batch")
-    lines = _lines(spark, source_dir)
-    lines, loads = _loads(spark, source_dir, parse_to_store(store, lines))
-    loads = loading.settle(loads)
-    written = write_loads(store, loads)
-    published = [loading.TableLoad(**{**l.__dict__, "table": store.current(l.spec.name)}) for l in loads]
-    report = loading.load_report(lines, published)
-    audit.success(run, "load_extract_batch", sum(written.values()))
-    return report
+    return load_tables(Store(spark, store_root(spark, source_dir, "extract_load")), _lines(spark, source_dir))

@@ -82,10 +82,10 @@ class AuditLog:
             self._events([(ids[p], p, "STARTED", None, None) for p in processes])
         return ids
 
-    def success_many(self, results: dict[str, tuple[int, int]]) -> None:
-        """Close runs as SUCCESS with a single append; ``results`` maps process to (log_id, rows)."""
+    def close_many(self, status: str, results: dict[str, tuple[int, int | None, str | None]]) -> None:
+        """Close runs with a single append; ``results`` maps process to (log_id, rows, message)."""
         if results:
-            self._events([(log_id, p, "SUCCESS", rows, None) for p, (log_id, rows) in results.items()])
+            self._events([(log_id, p, status, rows, message) for p, (log_id, rows, message) in results.items()])
 
     def start(self, process: str, log_id: int | None = None) -> int:
         log_id = log_id if log_id is not None else time.time_ns() // 1000

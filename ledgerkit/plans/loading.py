@@ -10,7 +10,8 @@ all lines is combined map-side instead of landing in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +19,13 @@ from pyspark.sql.types import DateType
 
 from ledgerkit import schemas as S
 from ledgerkit.plans.cleanse import cleanse_wide
+from ledgerkit.session import written
 from ledgerkit.sources import extracts as X
 
 TABLES = (S.ACCOUNTS, S.CURRENCIES, S.RATES, S.LEDGERS, S.BALANCES, S.POSTINGS)
 TOO_LONG_COLUMNS = ("account_number", "currency_code", "code_iso_char", "code_iso_num", "chapter", "characteristic")
 
 
-def is_file_of(spec: S.TableSpec) -> Column:
-    name = f"{spec.name}.csv"
-    return F.col("file_name").endswith("/" + name) | (F.col("file_name") == name)
-
-
 def raw_wide(parsed: DataFrame, spec: S.TableSpec) -> DataFrame:
     """One text column per declared column, matched by lower-cased header name."""
     raw_keys = [k for k in spec.key if not isinstance(spec.col(k).dtype, DateType)]
@@ -97,8 +94,17 @@ class TableLoad:
     line_counts: DataFrame   # file_name, lines_read
 
 
+def accepted_rows(kept: DataFrame, rejected: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """The table's rows: those of files not rejected, the last one per key."""
+    out_cols = [*spec.key_first, "file_name", "line_no"]
+    accepted = kept.join(rejected, "file_name", "left_anti").select(*out_cols)
+    if not spec.key:
+        return accepted
+    return keep_last(accepted, [F.col(k) for k in spec.key], F.struct("file_name", "line_no")).select(*out_cols)
+
+
 def load_table(extracts: X.ParsedExtracts, spec: S.TableSpec) -> TableLoad:
-    files = extracts.of_files(is_file_of(spec))
+    files = extracts.of_table(spec.name)
     headers, parsed = files.headers, files.data
     cleansed = cleanse_wide(raw_wide(parsed, spec), spec)
     kept = dedup_in_file(cleansed, spec)
@@ -107,66 +113,37 @@ def load_table(extracts: X.ParsedExtracts, spec: S.TableSpec) -> TableLoad:
     rejected = (conform.where(F.col("status") != "ok").select("file_name", F.col("status").alias("reason"))
                 .unionByName(checks.select("file_name", F.col("rule").alias("reason")))
                 .groupBy("file_name").agg(F.array_join(F.array_sort(F.collect_set("reason")), ",").alias("reason")))
-    accepted = kept.join(rejected, "file_name", "left_anti")
-    out_cols = [*spec.key_first, "file_name", "line_no"]
-    if spec.key:
-        table = keep_last(accepted.select(*out_cols), [F.col(k) for k in spec.key],
-                          F.struct("file_name", "line_no"))
-    else:
-        table = accepted.select(*out_cols)
+    table = accepted_rows(kept, rejected, spec)
     counts = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_read"))
-    return TableLoad(spec, headers, cleansed, kept, conform, checks, rejected, table.select(*out_cols), counts)
+    return TableLoad(spec, headers, cleansed, kept, conform, checks, rejected, table, counts)
 
 
-FACTS_SCHEMA = "file_name string, table_name string, lines_read long, reason string"
-
+def file_facts(loads: list[TableLoad]) -> DataFrame:
+    """(file_name, table_name, lines_read, reason): a row per file; the reason is NULL for accepted files."""
+    facts = [l.headers.select("file_name").join(l.line_counts, "file_name", "left").join(l.rejected, "file_name", "left")
+             .select("file_name", F.lit(l.spec.name).alias("table_name"),
+                     F.coalesce("lines_read", F.lit(0)).cast("long").alias("lines_read"), "reason") for l in loads]
+    return reduce(DataFrame.unionByName, facts)
 
-def settle(loads: list[TableLoad]) -> list[TableLoad]:
-    """Decide every file's fate once: one job over all tables, one row per file.
 
-    The per-file facts (lines read, rejection reason) come to the driver --
-    they are bounded by the number of files, not by their contents -- and
-    return as small local frames, so the table, quarantine and report plans
-    reuse them instead of re-running the checks.
-    """
-    spark = loads[0].headers.sparkSession
-    facts = None
-    for l in loads:
-        f = (l.headers.select("file_name").join(l.line_counts, "file_name", "left")
-             .join(l.rejected, "file_name", "left")
-             .select("file_name", F.lit(l.spec.name).alias("table_name"),
-                     F.coalesce("lines_read", F.lit(0)).cast("long").alias("lines_read"), "reason"))
-        facts = f if facts is None else facts.unionByName(f)
-    rows = facts.collect()
-    out = []
+def settle(loads: list[TableLoad]) -> tuple[list[TableLoad], DataFrame]:
+    """Decide every file's fate once: the file facts are written, and the tables read them instead of checking again."""
+    facts = written(file_facts(loads), "file-facts")
+    settled = []
     for l in loads:
-        mine = [tuple(r) for r in rows if r["table_name"] == l.spec.name]
-        local = spark.createDataFrame(mine, FACTS_SCHEMA)
-        rejected = local.where(F.col("reason").isNotNull()).select("file_name", "reason")
-        accepted = l.kept_in_file.join(F.broadcast(rejected.select("file_name")), "file_name", "left_anti")
-        out_cols = [*l.spec.key_first, "file_name", "line_no"]
-        table = (keep_last(accepted.select(*out_cols), [F.col(k) for k in l.spec.key], F.struct("file_name", "line_no"))
-                 if l.spec.key else accepted.select(*out_cols))
-        out.append(TableLoad(l.spec, local.select("file_name"), l.cleansed, l.kept_in_file, l.conform, l.checks,
-                             rejected, table.select(*out_cols), local.select("file_name", "lines_read")))
-    return out
-
-
-def load_report(lines: DataFrame, loads: list[TableLoad]) -> DataFrame:
+        rejected = facts.where((F.col("table_name") == l.spec.name) & F.col("reason").isNotNull()).select("file_name", "reason")
+        settled.append(replace(l, rejected=rejected, table=accepted_rows(l.kept_in_file, rejected, l.spec)))
+    return settled, facts
+
+
+def load_report(lines: DataFrame, loads: list[TableLoad], facts: DataFrame | None = None) -> DataFrame:
     """(drop_name, table_name, status, lines_read, rows_kept) per drop and table."""
     drops = lines.select(X.drop_name(F.col("file_name")).alias("drop_name")).distinct()
     grid = drops.select("drop_name", F.explode(F.array(*[F.lit(l.spec.name) for l in loads])).alias("table_name"))
-    per_file = None
-    for l in loads:
-        kept = l.table.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_kept"))
-        f = (l.headers.select("file_name").join(l.line_counts, "file_name", "left")
-             .join(l.rejected.select("file_name", F.lit(True).alias("_rejected")), "file_name", "left")
-             .join(kept, "file_name", "left")
-             .select(X.drop_name(F.col("file_name")).alias("drop_name"), F.lit(l.spec.name).alias("table_name"),
-                     F.when(F.col("_rejected"), F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
-                     F.coalesce("lines_read", F.lit(0)).cast("long").alias("lines_read"),
-                     F.coalesce("rows_kept", F.lit(0)).cast("long").alias("rows_kept")))
-        per_file = f if per_file is None else per_file.unionByName(f)
+    kept = reduce(DataFrame.unionByName, [l.table.select("file_name") for l in loads]).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_kept"))
+    per_file = (facts or file_facts(loads)).join(kept, "file_name", "left").select(
+        X.drop_name(F.col("file_name")).alias("drop_name"), "table_name", "lines_read", "rows_kept",
+        F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"))
     j = grid.join(per_file, ["drop_name", "table_name"], "left")
     return j.select("drop_name", "table_name", F.coalesce("status", F.lit("missing")).alias("status"),
                     F.coalesce("lines_read", F.lit(0)).cast("long").alias("lines_read"),

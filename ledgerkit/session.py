@@ -11,7 +11,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,3 +31,10 @@ def store_root(spark: SparkSession, source_dir: str, job: str, fresh: bool = Fal
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     suffix = f"/{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{shared_root(spark)}/ledgerkit/{tag}/{job}{suffix}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so later steps do not recompute it."""
+    path = f"{shared_root(df.sparkSession)}/ledgerkit/written/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

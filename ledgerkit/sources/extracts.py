@@ -2,9 +2,10 @@
 
 Per file, the encoding is the first of UTF-8, cp1251, KOI8-R and cp1252 that
 decodes every line, and the separator the first of ``;``, ``,`` and tab that
-splits the header, outside quoted text, into more than one field.  Both are
-decided by one aggregate over all files; then every line is decoded and split
-with CSV quoting by Spark's own CSV parser.
+splits the header, outside quoted text, into more than one field.  One
+aggregate over all lines gives both, with each file's header.  That small table
+is written, so the planner knows its size; then every line is joined with its
+file's row and decoded and split once by Spark's own CSV parser.
 
 Single-byte code pages are decoded by reading the bytes as ISO-8859-1 and
 mapping the upper 128 characters onto the code page's characters; the tables
@@ -18,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.session import written
+
 ENCODINGS = ("utf-8", "cp1251", "koi8-r", "cp1252")
 DELIMITERS = (";", ",", "\t")
 DEFAULT_DELIMITER = ","
@@ -40,11 +43,11 @@ def table_of(file_name: Column) -> Column:
     return F.regexp_replace(F.regexp_extract(file_name, r"([^/]*)$", 1), r"\.csv$", "")
 
 
-def file_encodings(lines: DataFrame) -> DataFrame:
-    """(file_name, encoding, lines): the first encoding that decodes the whole file.
+def _files(lines: DataFrame) -> DataFrame:
+    """(file_name, encoding, lines, head): each file's encoding, line count and decoded first line.
 
     cp1251 leaves only byte 0x98 undefined and KOI8-R defines every byte, so
-    the decision needs two facts per file: is every line valid UTF-8, and does
+    the encoding needs two facts per file: is every line valid UTF-8, and does
     any line hold 0x98.
     """
     bad_cp1251 = [b for b in range(0x80, 0x100) if _decodes_not(b, "cp1251")]
@@ -54,11 +57,18 @@ def file_encodings(lines: DataFrame) -> DataFrame:
     agg = lines.groupBy("file_name").agg(
         F.bool_and(F.expr("is_valid_utf8(line)")).alias("_utf8"),
         F.bool_or(holds_bad).alias("_bad_cp1251"),
-        F.count(F.lit(1)).alias("lines"))
+        F.count(F.lit(1)).alias("lines"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_head"))
     enc = (F.when(F.col("_utf8"), F.lit("utf-8"))
             .when(~F.col("_bad_cp1251"), F.lit("cp1251"))
             .otherwise(F.lit("koi8-r")))
-    return agg.select("file_name", enc.alias("encoding"), "lines")
+    return agg.withColumn("encoding", enc).select(
+        "file_name", "encoding", "lines", decode(F.col("_head"), F.col("encoding")).alias("head"))
+
+
+def file_encodings(lines: DataFrame) -> DataFrame:
+    """(file_name, encoding, lines): the first encoding that decodes the whole file."""
+    return _files(lines).select("file_name", "encoding", "lines")
 
 
 def _decodes_not(byte: int, codec: str) -> bool:
@@ -78,27 +88,25 @@ def decode(line: Column, encoding: Column) -> Column:
     return F.regexp_replace(text, r"\r\z", "")
 
 
-def decoded_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, text, encoding) for every line."""
-    enc = file_encodings(lines).select("file_name", "encoding")
-    j = lines.join(enc, "file_name")
-    return j.select("file_name", "line_no", decode(F.col("line"), F.col("encoding")).alias("text"), "encoding")
-
-
 def _unquoted(text: Column) -> Column:
     return F.regexp_replace(text, r'"[^"]*"', "")
 
 
-def file_dialects(decoded: DataFrame) -> DataFrame:
-    """(file_name, delimiter, columns) from each file's header line."""
-    head = decoded.where(F.col("line_no") == 1).select("file_name", _unquoted(F.col("text")).alias("_h"))
+def _with_dialect(files: DataFrame) -> DataFrame:
+    """``files`` that have a first line, with its ``delimiter`` and number of ``columns``."""
+    plain = _unquoted(F.col("head"))
     delim = F.lit(DEFAULT_DELIMITER)
     for d in reversed(DELIMITERS):
-        delim = F.when(F.instr(F.col("_h"), d) > 0, F.lit(d)).otherwise(delim)
-    head = head.withColumn("delimiter", delim)
-    cols = F.size(F.split(F.col("_h"), F.when(F.col("delimiter") == "\t", F.lit("\t"))
+        delim = F.when(F.instr(plain, d) > 0, F.lit(d)).otherwise(delim)
+    heads = files.where(F.col("head").isNotNull()).withColumn("delimiter", delim)
+    cols = F.size(F.split(plain, F.when(F.col("delimiter") == "\t", F.lit("\t"))
                           .otherwise(F.concat(F.lit("\\"), F.col("delimiter"))), -1))
-    return head.select("file_name", "delimiter", cols.cast("int").alias("columns"))
+    return heads.withColumn("columns", cols.cast("int"))
+
+
+def file_dialects(lines: DataFrame) -> DataFrame:
+    """(file_name, delimiter, columns) from each file's header line."""
+    return _with_dialect(_files(lines)).select("file_name", "delimiter", "columns")
 
 
 def split_fields(text: Column, delimiter: Column, width: int) -> Column:
@@ -129,48 +137,41 @@ def with_fields(df: DataFrame, text: str, delimiter: str, width: int, out: str =
 class ParsedExtracts:
     """All extract lines decoded and split once.
 
-    ``headers``: file_name, headers (as read), names (lower-cased), encoding,
-    delimiter.  ``data``: file_name, line_no, fields (as many as the header
-    has, empty fields NULL), names, headers, encoding, delimiter.
+    ``headers``: one row per file with a header: the fields as read and, as
+    ``names``, lower-cased.  ``data``: the other non-empty lines, with as many
+    ``fields`` as the header has; empty fields are NULL.  ``table_name`` is the
+    table that a file is meant for.
     """
 
+    HEADERS = "file_name string, encoding string, delimiter string, headers array<string>, names array<string>, table_name string"
+    DATA = "file_name string, line_no bigint, fields array<string>, names array<string>, table_name string"
+
     headers: DataFrame
     data: DataFrame
 
-    def of_files(self, condition: Column) -> "ParsedExtracts":
-        return ParsedExtracts(self.headers.where(condition), self.data.where(condition))
+    def of_table(self, name: str) -> "ParsedExtracts":
+        mine = F.col("table_name") == name
+        return ParsedExtracts(self.headers.where(mine), self.data.where(mine))
 
 
-def parse_extracts(lines: DataFrame, width: int | None = None) -> ParsedExtracts:
-    """Decode and split every non-empty line; ``width`` is the widest header."""
-    decoded = decoded_lines(lines)
-    dialect = file_dialects(decoded)
-    if width is None:
-        width = int(dialect.agg(F.max("columns")).first()[0] or 1)
-    with_d = decoded.where(F.col("text") != "").join(dialect, "file_name")
-    split = with_fields(with_d.select("file_name", "line_no", "encoding", "delimiter", "columns", "text"),
-                        "text", "delimiter", width)
-    headers = _headers(split)
-    data = split.where(F.col("line_no") > 1).join(headers.select("file_name", "headers", "names"), "file_name")
-    fields = F.transform(F.slice("fields", 1, F.size("headers")), lambda v: F.nullif(v, F.lit("")))
-    data = data.select("file_name", "line_no", fields.alias("fields"), "names", "headers", "encoding", "delimiter")
-    return ParsedExtracts(headers, data)
+def parse_extracts(lines: DataFrame) -> ParsedExtracts:
+    """Decode and split every non-empty line, after one pass that finds each file's encoding and header."""
+    heads = written(_with_dialect(_files(lines)).where("head != ''"), "extract-headers")
+    width = int(heads.agg(F.max("columns")).first()[0] or 1)
+    headers = with_fields(heads, "head", "delimiter", width, "headers").withColumn("headers", F.slice("headers", 1, F.col("columns")))
+    headers = headers.select("file_name", "encoding", "delimiter", "headers",
+                             F.transform("headers", lambda h: F.lower(F.coalesce(h, F.lit("")))).alias("names"),
+                             table_of(F.col("file_name")).alias("table_name"))
+    rest = lines.where(F.col("line_no") > 1).join(headers, "file_name").select(
+        "file_name", "line_no", "names", "delimiter", "table_name", decode(F.col("line"), F.col("encoding")).alias("text"))
+    split = with_fields(rest.where("text != ''"), "text", "delimiter", width)
+    fields = F.transform(F.slice("fields", 1, F.size("names")), lambda v: F.nullif(v, F.lit("")))
+    return ParsedExtracts(headers, split.select("file_name", "line_no", fields.alias("fields"), "names", "table_name"))
 
 
-def parsed_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
+def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line split into fields, with its file's header names."""
-    return parse_extracts(lines, width).data
-
-
-def _headers(split: DataFrame) -> DataFrame:
-    header = split.where(F.col("line_no") == 1).select(
-        "file_name", F.slice("fields", 1, F.col("columns")).alias("headers"), "encoding", "delimiter")
-    return header.withColumn("names", F.transform("headers", lambda h: F.lower(F.coalesce(h, F.lit("")))))
-
-
-def extract_width(lines: DataFrame) -> int:
-    """The widest header over all files (one small aggregate)."""
-    return int(file_dialects(decoded_lines(lines)).agg(F.max("columns")).first()[0] or 1)
+    return parse_extracts(lines).data
 
 
 def field(names: Column, fields: Column, name: str) -> Column:
@@ -189,11 +190,6 @@ def scan_long(parsed: DataFrame) -> DataFrame:
 
 def header_names(lines: DataFrame) -> DataFrame:
     """(file_name, position, header, column_name) of each file's header line."""
-    decoded = decoded_lines(lines)
-    dialect = file_dialects(decoded)
-    width = int(dialect.agg(F.max("columns")).first()[0] or 1)
-    head = with_fields(decoded.where(F.col("line_no") == 1).join(dialect, "file_name"), "text", "delimiter", width)
-    fields = F.slice(F.col("fields"), 1, F.col("columns"))
-    return head.select("file_name", F.posexplode(fields).alias("pos", "header")).select(
+    return parse_extracts(lines).headers.select("file_name", F.posexplode("headers").alias("pos", "header")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("position"),
         F.coalesce("header", F.lit("")).alias("header"), F.lower(F.coalesce("header", F.lit(""))).alias("column_name"))

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+COMMITS = "table_name string, version string, committed long"
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -79,18 +82,21 @@ class Store:
         df.write.mode("append").parquet(self.path(table))
 
     # -- whole-table versions ------------------------------------------------
-    def write_version(self, df: DataFrame, table: str) -> tuple[str, int]:
+    def version(self, table: str, version: str) -> DataFrame:
+        return self.read(f"{table}/version={version}")
+
+    def write_version(self, df: DataFrame, table: str, version: str | None = None) -> tuple[str, int]:
         """Write ``df`` as a new, not yet current version of ``table``; returns (version, rows)."""
-        version = f"{time.time_ns():020d}"
+        version = version or f"{time.time_ns():020d}"
         written = Observation(f"version_{table}_{version}")
         df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.path(table)}/version={version}")
         return version, int(written.get["rows"])
 
     def commit(self, versions: dict[str, str]) -> None:
         """Make the given versions current together: one appended file of commit rows."""
-        rows = sorted(versions.items())
-        self.spark.createDataFrame(rows, "table_name string, version string").coalesce(1) \
-            .write.mode("append").parquet(f"{self.root}/_commits")
+        now = time.time_ns()
+        rows = [(table, version, now) for table, version in sorted(versions.items())]
+        self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     def publish(self, df: DataFrame, table: str) -> int:
         """Write ``df`` as a new version of ``table`` and commit it; returns rows written."""
@@ -99,14 +105,9 @@ class Store:
         return rows
 
     def current(self, table: str, schema=None) -> DataFrame:
-        try:
-            row = (self.spark.read.parquet(f"{self.root}/_commits")
-                   .where(F.col("table_name") == table).agg(F.max("version")).first())
-            version = row[0] if row else None
-        except AnalysisException:
-            version = None
+        version = self.read("_commits", COMMITS).where(F.col("table_name") == table).agg(F.max_by("version", "committed")).first()[0]
         if version is None:
             if schema is None:
                 raise FileNotFoundError(f"no committed version of {table}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path(table)}/version={version}")
+        return self.version(table, version)

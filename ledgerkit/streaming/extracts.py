@@ -4,8 +4,8 @@ Each micro-batch holds whole files.  Only the batch's files are decoded,
 split, cleansed and checked; their accepted rows are merged into each
 current table (rows of the same files replaced, then the last line per key
 in (file_name, line_no) order kept), and the merged table is committed as a
-new version.  Per-file facts (lines read, rejection) are written under the
-batch id, so a replayed batch overwrites its own output.
+new version.  Per-file facts (lines read, rejection) and quarantined files are
+written under the batch id, so a replayed batch overwrites its own output.
 """
 
 from __future__ import annotations
@@ -27,8 +27,7 @@ def apply_extract_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     touched = [spec for spec in loading.TABLES if any(n.endswith(f"{spec.name}.csv") for n in files)]
     if not touched:
         return
-    loads = loading.settle([loading.load_table(parsed, spec) for spec in touched])
-    facts = None
+    loads, facts = loading.settle([loading.load_table(parsed, spec) for spec in touched])
     for l in loads:
         out_cols = l.table.columns
         try:
@@ -40,11 +39,9 @@ def apply_extract_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
         merged = (loading.keep_last(pool, [F.col(k) for k in l.spec.key], F.struct("file_name", "line_no"))
                   if l.spec.key else pool).select(*out_cols)
         store.publish(merged, l.spec.name)
-        f = (l.headers.join(l.line_counts, "file_name", "left").join(l.rejected, "file_name", "left")
-             .select("file_name", F.lit(l.spec.name).alias("table_name"),
-                     F.coalesce("lines_read", F.lit(0)).cast("long").alias("lines_read"), "reason"))
-        facts = f if facts is None else facts.unionByName(f)
-    facts.write.mode("overwrite").parquet(f"{store.path(FILE_FACTS)}/batch_id={batch_id}")
+    rejected = facts.where("reason is not null").select("file_name", "reason", "table_name")
+    for rows, table in ((rejected, QUARANTINE), (facts, FILE_FACTS)):
+        rows.write.mode("overwrite").parquet(f"{store.path(table)}/batch_id={batch_id}")
 
 
 def load_report_from_store(store: Store, table_names) -> DataFrame:

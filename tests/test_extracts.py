@@ -56,7 +56,7 @@ def test_scan_matches_python(spark, request, folder):
     enc, dialect, cells = brute_force(rows)
     lines = spark.read.parquet(f"{path}/extract_lines.parquet")
     assert {r[0]: (r[1], r[2]) for r in X.file_encodings(lines).collect()} == enc
-    assert {r[0]: (r[1], r[2]) for r in X.file_dialects(X.decoded_lines(lines)).collect()} == dialect
+    assert {r[0]: (r[1], r[2]) for r in X.file_dialects(lines).collect()} == dialect
     assert set(tuple(r) for r in X.scan_long(X.parsed_lines(lines)).collect()) == cells
 
 
