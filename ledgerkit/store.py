@@ -105,7 +105,12 @@ class Store:
         return rows
 
     def current(self, table: str, schema=None) -> DataFrame:
-        version = self.read("_commits", COMMITS).where(F.col("table_name") == table).agg(F.max_by("version", "committed")).first()[0]
+        commits = self.read("_commits", COMMITS)
+        if not commits.isEmpty():
+            # Rows of stores written before commits had a time get none, and come first.
+            commits = self.spark.read.schema(COMMITS).parquet(self.path("_commits"))
+        order = F.struct(F.coalesce("committed", F.lit(0)), "version")
+        version = commits.where(F.col("table_name") == table).agg(F.max_by("version", order)).first()[0]
         if version is None:
             if schema is None:
                 raise FileNotFoundError(f"no committed version of {table}")

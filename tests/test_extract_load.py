@@ -77,3 +77,12 @@ def test_refresh_keeps_the_table_if_the_new_rows_are_not_valid(spark, tmp_path):
     for bad in (rows.union(rows), rows.limit(0)):
         assert refresh_table(store, "t", bad, ["id"]).count() == 3
     assert refresh_table(store, "t", rows.limit(1), ["id"]).count() == 1
+
+
+def test_commits_without_a_time_still_count(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    version, _ = store.write_version(spark.range(2), "t")
+    spark.createDataFrame([("t", version)], "table_name string, version string").write.parquet(store.path("_commits"))
+    assert store.current("t").count() == 2
+    store.publish(spark.range(5), "t")
+    assert store.current("t").count() == 5
