@@ -8,6 +8,11 @@ the most that so many tokens can have.  It is rejected if a figure is outside
 its language's band, or if it fails two plain rules: too few words, or too
 many words in repeated five-word windows.
 
+The entropy share of good prose falls with its length by about the same amount
+for every doubling, so a band's floor is a line.  ``fit_band`` finds it from
+documents known to be good; the bands of German, English, French and Spanish
+come from 1,628 labelled ones.  Languages without labels have wide bands.
+
 Words are separated by ASCII white space.  Defined cases: a null or empty
 text has no words and is rejected; an unknown or null language takes the
 default band; each row is judged alone.
@@ -32,11 +37,30 @@ from ledgerkit.llm.word_windows import Rolling, mix
 class Band:
     chars_per_token: tuple[float, float] = (1.2, 12.0)
     byte_share: float = 0.2
+    #: Never asked for more than this, because short texts vary most.
     entropy_share: float = 0.4
+    #: Least entropy share of a single token, and how much less is asked for with every doubling.
+    entropy_line: tuple[float, float] = (1.0, 0.0)
+
+
+def fit_band(n_tokens: np.ndarray, chars_per_token: np.ndarray, entropy_share: np.ndarray) -> Band:
+    """The band that rejects about 1 in 200 of these good documents by entropy and 1 in 1000 by characters per token."""
+    doublings = np.log2(n_tokens)
+    slope, start = np.polyfit(doublings, entropy_share, 1)
+    start += np.quantile(entropy_share - start - slope * doublings, 0.005)
+    return Band((round(float(np.quantile(chars_per_token, 0.001)), 3), 12.0), entropy_share=0.8,
+                entropy_line=(round(float(start), 4), round(float(-slope), 4)))
 
 
 #: Alphabets take more characters a token than scripts whose characters are words or syllables.
-BANDS = {"default": Band(), **dict.fromkeys(("zh", "ja", "ko", "th"), Band((0.3, 4.0), 0.6))}
+BANDS = {
+    "default": Band(),
+    "de": Band((1.483, 12.0), entropy_share=0.8, entropy_line=(1.1484, 0.0538)),
+    "en": Band((1.842, 12.0), entropy_share=0.8, entropy_line=(1.1627, 0.0519)),
+    "es": Band((1.393, 12.0), entropy_share=0.8, entropy_line=(1.1485, 0.0515)),
+    "fr": Band((1.724, 12.0), entropy_share=0.8, entropy_line=(1.1642, 0.0538)),
+    **dict.fromkeys(("zh", "ja", "ko", "th"), Band((0.3, 4.0), 0.6)),
+}
 MIN_WORDS, WINDOW, MAX_REPEATED_PERCENT = 10, 5, 20
 BLANKS, SYMBOLS = b" \t\n\x0b\f\r", b"#*$%&|<>"
 MEASURES = {"n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint", "n_dup_lines": "bigint", "n_repeat_words": "bigint",
@@ -129,8 +153,10 @@ def base_failed(m: str = "fertility"):
 def accepted(m: str = "fertility", language: str = "lang", bands: dict[str, Band] = BANDS):
     """Whether a measured document passes the plain rules and its language's band."""
     def inside(band: Band):
+        start, fall = band.entropy_line
+        floor = F.least(F.lit(band.entropy_share), start - fall * F.log2(F.greatest(F.col(f"{m}.n_tokens"), F.lit(1))))
         return (F.col(f"{m}.chars_per_token").between(*band.chars_per_token) & (F.col(f"{m}.byte_share") <= band.byte_share)
-                & (F.col(f"{m}.entropy_share") >= band.entropy_share))
+                & (F.col(f"{m}.entropy_share") >= floor))
 
     verdict = F
     for name, band in bands.items():
