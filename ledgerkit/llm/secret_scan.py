@@ -180,16 +180,16 @@ class Automaton:
         # From these states nothing more can be accepted.
         self.dead = {s for s in range(0, len(self.step), width) if s not in self.accepts and set(self.step[s:s + width]) == {s}}
 
-    def furthest(self, data: bytes, rule: int) -> int:
-        """Length of the longest match of ``rule`` at the start of ``data``; 0 if there is none."""
+    def furthest(self, data: bytes, rule: int) -> tuple[int, bool]:
+        """Length of the longest match of ``rule`` at the start of ``data``, 0 if there is none, and whether more data could change it."""
         state, longest, step = self.start, 0, self.step
         for i, c in enumerate(data.translate(self.column), 1):
             state = step[state + c]
             if state in self.dead:
-                break
+                return longest, False
             if rule in self.accepts.get(state, ()):
                 longest = i
-        return longest
+        return longest, True
 
 
 class Scanner:
@@ -230,8 +230,10 @@ class Scanner:
     def _run(automaton: Automaton, part, limit: int) -> int:
         """The longest match in growing parts, so that a short match does not copy a long text."""
         size = 256
-        while (length := automaton.furthest(part(size), 0)) * 2 > size and size < limit:
+        length, open_ended = automaton.furthest(part(size), 0)
+        while open_ended and size < limit:
             size *= 4
+            length, open_ended = automaton.furthest(part(size), 0)
         return length
 
     def _long_enough(self, match: bytes, k: int) -> bool:
