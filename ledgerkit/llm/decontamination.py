@@ -134,13 +134,13 @@ class PassageAutomaton:
                     spans.append((first, end))
         return spans, items
 
-    def cut(self, text: bytes) -> bytes:
-        """``text`` without its passages, repeated until removal joins up no new one."""
-        while spans := self.passages(words_of(text))[0]:
-            at = [m.span() for m in _WORD.finditer(text.translate(_FOLD))]
-            for first, end in reversed(spans):
-                text = text[:at[first][0]] + text[at[end - 1][1]:]
-        return text
+
+def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """``text`` without these word spans, which are in order and apart."""
+    at = [m.span() for m in _WORD.finditer(text.translate(_FOLD))]
+    for first, end in reversed(spans):
+        text = text[:at[first][0]] + text[at[end - 1][1]:]
+    return text
 
 
 def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -200,24 +200,21 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_cov
     ``max_coverage`` of its words is dropped whole.  ``n_chars``, if there is
     such a column, follows the new text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast
-    columns = docs.columns
-    for k, automaton in enumerate(_automata(items, window)):
-        held = shared(automaton)
-
-        @F.arrow_udf("struct<text: string, dropped: boolean>")
-        def clean(texts: pa.Array) -> pa.Array:
-            out = []
-            for text in texts.to_pylist():
-                words = words_of(text or b"")
-                hit = sum(end - first for first, end in held.value.passages(words)[0])
-                kept = held.value.cut(text) if hit else text
-                out.append({"text": None if kept is None else kept.decode(), "dropped": hit > max_coverage * len(words)})
-            return pa.array(out, pa.struct([("text", pa.string()), ("dropped", pa.bool_())]))
-
-        # Marked non-deterministic so that the filter does not run it a second time.
-        cleaned = clean.asNondeterministic()(F.col("text").cast("binary"))
-        docs = (written(docs, "cleaned") if k else docs).select(F.struct(*columns).alias("doc"), cleaned.alias("clean"))
-        docs = docs.where(~F.col("clean.dropped")).select(
-            *(F.col("clean.text" if c == "text" else f"doc.`{c}`").alias(c) for c in columns))
+    columns, found = docs.columns, "_passages"
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([without(text, [(s["first"], s["end"]) for s in of]).decode()
+                         for text, of in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+
+    matched = written(find_passages(docs, items, window, found), "passages")
+    hit = F.aggregate(f"{found}.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    matched = matched.where(hit <= max_coverage * F.col(f"{found}.n_words"))
+    holds = F.size(f"{found}.spans") > 0
+    docs = matched.where(~holds).select(*columns)
+    # Removal can join words to a new passage, so texts that were cut are searched again.
+    while not (rest := matched.where(holds)).isEmpty():
+        rest = rest.withColumn("text", cut(F.col("text").cast("binary"), f"{found}.spans")).select(*columns)
+        matched = written(find_passages(rest, items, window, found), "passages")
+        docs = docs.unionByName(matched.where(~holds).select(*columns))
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else docs
