@@ -10,6 +10,7 @@ before it kept, in the columns of ``documents``; the last adds their tokens.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerkit.llm import byte_bpe, decontamination, fertility, jobs, line_dedup, near_copies
 from ledgerkit.llm.tables import source, written
@@ -27,9 +28,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    copies = near_copies.near_copies(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies: the one with the least id, or the first such row.
+
+    Ids may be missing or repeated, so rows get numbers of their own, in the order of the ids.
+    """
+    ordered = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "_row")
+    rows = written(ordered.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_copies.near_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
+    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def remove_test_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
