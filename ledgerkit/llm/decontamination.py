@@ -15,6 +15,7 @@ and repeated ids are harmless.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterable, Iterator
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.tables import written
+from ledgerkit.llm.token_pool import resident
 
 #: Words of test items that one automaton holds; more items are matched in several passes.
 AUTOMATON_WORDS = 1_000_000
@@ -153,30 +155,59 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _automata(items: DataFrame, window: int) -> Iterator[PassageAutomaton]:
-    """Automata of bounded size that together hold every item; items arrive one partition at a time."""
-    block, size = [], 0
-    for key, text in items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
-        block.append((key, words_of(bytes(text or b""))))
-        size += len(block[-1][1])
-        if size >= AUTOMATON_WORDS:
-            yield PassageAutomaton(window).build(block)
-            block, size = [], 0
-    yield PassageAutomaton(window).build(block)
+def _or_else(values: Iterator[bytes], default: bytes) -> Iterator[bytes]:
+    """``values``, or only ``default`` if there are none."""
+    yield next(values, default)
+    yield from values
+
+
+def _automata(items: DataFrame, window: int) -> DataFrame:
+    """Pickled automata of bounded size that together hold every item, each built in a task."""
+    limit = AUTOMATON_WORDS
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(words_of(text.as_py() or b"")) for text in texts], pa.int64())
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(PassageAutomaton(window).build(block))], pa.binary())], ["automaton"])
+
+        block, size = [], 0
+        for batch in batches:
+            for key, text in zip(*(column.to_pylist() for column in batch.columns)):
+                block.append((key, words_of(text or b"")))
+                size += len(block[-1][1])
+                if size >= limit:
+                    yield packed()
+                    block, size = [], 0
+        if size:
+            yield packed()
+
+    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    words = items.select(F.sum(count("text"))).first()[0] or 0
+    # A quarter more parts than needed, since they differ in size.
+    return written(items.repartition(words * 5 // (limit * 4) + 1).mapInArrow(build, "automaton binary"), "automata")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, column: str = "found") -> DataFrame:
     """``docs`` with a struct column: number of words, word spans of passages, ids of their items."""
+    return _matched(docs, _automata(items, window), window, column)
+
+
+def _matched(docs: DataFrame, automata: DataFrame, window: int, column: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast
-    for k, automaton in enumerate(_automata(items, window)):
-        held = shared(automaton)
+    nothing = pickle.dumps(PassageAutomaton(window).build([]))
+    # The driver passes on one automaton at a time, still pickled.
+    for k, packed in enumerate(_or_else((bytes(row.automaton) for row in automata.toLocalIterator()), nothing)):
+        held = shared(packed)
 
         @F.arrow_udf(FOUND)
         def match(texts: pa.Array, before: pa.Array) -> pa.Array:
-            out = []
+            automaton, out = resident(pickle.loads, held.value), []
             for text, old in zip(texts, before):
                 words = words_of(text.as_py() or b"")
-                spans, keys = held.value.passages(words)
+                spans, keys = automaton.passages(words)
                 keys = {key for key in keys if key is not None}
                 if old.is_valid:
                     old = old.as_py()
@@ -200,14 +231,14 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_cov
     ``max_coverage`` of its words is dropped whole.  ``n_chars``, if there is
     such a column, follows the new text.
     """
-    columns, found = docs.columns, "_passages"
+    columns, automata, found = docs.columns, _automata(items, window), "_passages"
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([without(text, [(s["first"], s["end"]) for s in of]).decode()
                          for text, of in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
-    matched = written(find_passages(docs, items, window, found), "passages")
+    matched = written(_matched(docs, automata, window, found), "passages")
     hit = F.aggregate(f"{found}.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
     matched = matched.where(hit <= max_coverage * F.col(f"{found}.n_words"))
     holds = F.size(f"{found}.spans") > 0
@@ -215,6 +246,6 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_cov
     # Removal can join words to a new passage, so texts that were cut are searched again.
     while not (rest := matched.where(holds)).isEmpty():
         rest = rest.withColumn("text", cut(F.col("text").cast("binary"), f"{found}.spans")).select(*columns)
-        matched = written(find_passages(rest, items, window, found), "passages")
+        matched = written(_matched(rest, automata, window, found), "passages")
         docs = docs.unionByName(matched.where(~holds).select(*columns))
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else docs

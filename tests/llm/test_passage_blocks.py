@@ -26,5 +26,5 @@ def test_results_do_not_depend_on_the_number_of_automata(spark, monkeypatch):
     want = {1: own, 2: own, 3: own, 4: []}
     assert cleaned() == want
     monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 10)
-    assert len([*decontamination._automata(table, 10)]) == 5
+    assert decontamination._automata(table, 10).count() == 4
     assert cleaned() == want
