@@ -135,38 +135,61 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, size: int, percent: int)
     return able.withColumn("b", F.min("a").over(by_key)).where("a != b").select("a", "b").distinct()
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several runs, one run after another."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the sets exactly as all links would.
 
     Starts from one set, links every remaining set that is alike, and goes on
-    from those; a set leaves the rest as soon as it is linked.
+    from those; a set leaves the rest as soon as it is linked.  Shingles are
+    ordered by how many of these sets hold them.  Alike sets share one of
+    their first in that order, so a set is compared only with the holders of
+    its own first shingles, not with the whole group.
     """
     sizes = np.array([*map(len, sets)])
-    _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    tokens, owner = tokens.astype(np.int32), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-    starts = np.cumsum(sizes) - sizes
-    everything, member = tokens, np.zeros(tokens.max() + 1, bool)
-    left, links, todo = np.ones(len(sets), bool), [], []
-    alive = len(sets)
+    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    _, tokens, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.empty(len(counts), np.int32)
+    place[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.int32)
+    offsets = owner.astype(np.int64) * len(counts)
+    tokens = (np.sort(offsets + place[tokens]) - offsets).astype(np.int32)  # each set's rarest shingles first
+    early = sizes - (percent * sizes + 99) // 100 + 1
+    first = _runs(starts, early)
+    first = first[np.argsort(tokens[first], kind="stable")]
+    keys, holders = tokens[first], owner[first]
+
+    member, left = np.zeros(len(counts), bool), np.ones(len(sets), bool)
+    links, todo, alive, next_start = [], [], len(sets), 0
     while alive:
         if not todo:
-            todo.append(int(np.argmax(left)))
-            left[todo[0]] = False
+            next_start += int(np.argmax(left[next_start:]))
+            todo.append(next_start)
+            left[next_start] = False
             alive -= 1
         one = todo.pop()
-        mine = everything[starts[one]:starts[one] + sizes[one]]
+        mine = tokens[starts[one]:starts[one] + sizes[one]]
+        begin, end = (np.searchsorted(keys, mine[:early[one]], side) for side in ("left", "right"))
+        near = np.zeros(len(sets), bool)
+        near[holders[_runs(begin, end - begin)]] = True
+        near = np.flatnonzero(near & left)
+        near = near[100 * np.minimum(sizes[near], sizes[one]) >= percent * np.maximum(sizes[near], sizes[one])]
+        if not len(near):
+            continue
         member[mine] = True
-        common = np.bincount(owner[member[tokens]], minlength=len(sets))
+        shared = member[tokens[_runs(starts[near], sizes[near])]]
         member[mine] = False
-        alike = np.flatnonzero(left & (100 * common >= percent * (sizes + sizes[one] - common)))
+        common = np.add.reduceat(shared, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+        alike = near[100 * common >= percent * (sizes[near] + sizes[one] - common)]
         if len(alike):
             left[alike] = False
             alive -= len(alike)
             todo += alike.tolist()
             links += [(int(ids[one]), int(ids[other])) for other in alike]
-        if sizes[left].sum() < 0.7 * len(tokens):
-            kept = left[owner]
-            tokens, owner = tokens[kept], owner[kept]
+            if 2 * np.count_nonzero(kept := left[holders]) < len(holders):
+                keys, holders = keys[kept], holders[kept]
     return links
 
 
