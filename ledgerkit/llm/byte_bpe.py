@@ -22,6 +22,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from ledgerkit.llm.token_pool import TokenPool, ends_of, resident, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A longer piece would need a matrix row of quadratic work; it is merged with a queue instead, in the same order.
 LONGEST_ROW = 256
+#: Rows decoded at once.
+DECODED_ROWS = 1000
 #: White space as the split pattern means it, which leaves out four control characters, then other characters.
 _STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+").findall
 NO_MERGE = np.int32(np.iinfo(np.int32).max)
@@ -84,7 +87,6 @@ class ByteBpe:
 
     def __init__(self, lines: bytes, pattern: str = PATTERN):
         self.rank = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
-        self.token = {rank: token for token, rank in self.rank.items()}
         self.split = regex.compile(pattern).findall
         self.pool = TokenPool(self.encode_stretches)
 
@@ -176,8 +178,26 @@ class ByteBpe:
         numbers, counts = self.pool.numbers([_STRETCH(text) for text in texts])
         return self.pool.tokens(numbers), ends_of(self.pool.length[numbers], counts)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token.__getitem__, ids))
+    @cached_property
+    def tokens(self) -> pa.BinaryArray:
+        """The bytes of every token, at the place of its rank."""
+        tokens: list[bytes | None] = [None] * (max(self.rank.values(), default=-1) + 1)
+        for token, rank in self.rank.items():
+            tokens[rank] = token
+        return pa.array(tokens, pa.binary())
+
+    def decode(self, rows: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each row of token ids stands for; a null row has none.
+
+        The tokens of all rows are gathered at once: their bytes then lie one
+        after another, and only the places where a row ends are left to find.
+        """
+        tokens = self.tokens.take(rows.flatten())
+        if tokens.null_count:
+            raise ValueError("a token id is not in the vocabulary")
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rows), 0), dtype=np.int64))
+        offsets = np.frombuffer(tokens.buffers()[1], np.int32)[ends] if len(tokens) else ends.astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), tokens.buffers()[2]])
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -189,11 +209,9 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = resident(ByteBpe, ranks.value)
         for texts in batches:
-            parts = []
             for part in slices([text or "" for text in texts.to_pylist()]):
                 ids, ends = bpe.encode(part)
-                parts.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids)))
-            yield pa.concat_arrays(parts)
+                yield pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
 
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(F.col("text")))
 
@@ -206,7 +224,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = resident(ByteBpe, ranks.value)
-        for ids in batches:
-            yield pa.array([bpe.decode(row.as_py() or []) for row in ids], pa.binary())
+        for rows in batches:
+            yield from (bpe.decode(rows.slice(i, DECODED_ROWS)) for i in range(0, len(rows), DECODED_ROWS))
 
     return encoded.withColumn("decoded", decoded(F.col("token_ids")))
