@@ -41,6 +41,7 @@ PRINT = np.dtype([("paragraphs", np.uint64, 4), ("pairs", np.int16, LANES)])
 class Fingerprinter:
     def __init__(self):
         self.hashes = WordHashes()
+        self.hashes.LIMIT = 250_000  # several of these run in one executor
 
     def of(self, texts: list[bytes]) -> np.ndarray:
         """A fingerprint for each text."""
