@@ -18,7 +18,7 @@ from ledgerkit import schemas as S
 from ledgerkit.functions.calendar import as_day, days_between, report_period
 from ledgerkit.plans import marts, trial_balance as tb
 from ledgerkit.plans.audit import AuditLog
-from ledgerkit.session import store_root
+from ledgerkit.session import store_root, written
 from ledgerkit.sources.tables import Ledger, read_ledger
 from ledgerkit.store import Store
 
@@ -160,19 +160,42 @@ def trial_balance_month(spark: SparkSession, source_dir: str, on_date="2018-02-0
     return open_close(spark, source_dir, "trial_balance_month").close(on_date)
 
 
-def trial_balance_range(spark: SparkSession, source_dir: str,
-                        first_month="2018-01-01", last_month="2018-03-01") -> DataFrame:
-    """Trial balances of every month from first_month to last_month in one job."""
+def _close_months(spark: SparkSession, source_dir: str, job: str, first_month, last_month) -> tuple[MonthClose, list[dt.date]]:
+    """All marts and reports of the given months, stored."""
     on_dates = tb.month_on_dates(first_month, last_month)
     _, last = report_period(on_dates[-1])
-    mc = open_close(spark, source_dir, "trial_balance_range")
+    mc = open_close(spark, source_dir, job)
     mc.seed()
     mc.turnover(marts.SPAN_FIRST, last)
     mc.balance(marts.SPAN_FIRST, last)
     mc.report(on_dates)
+    return mc, on_dates
+
+
+def trial_balance_range(spark: SparkSession, source_dir: str,
+                        first_month="2018-01-01", last_month="2018-03-01") -> DataFrame:
+    """Trial balances of every month from first_month to last_month in one job."""
+    mc, on_dates = _close_months(spark, source_dir, "trial_balance_range", first_month, last_month)
     return mc.report_rows(on_dates)
 
 
+def trial_balance_subtotals(spark: SparkSession, source_dir: str, first_month="2018-01-01", last_month="2018-03-01") -> DataFrame:
+    """The same trial balances with subtotals per first-order account, section, chapter and side."""
+    mc, on_dates = _close_months(spark, source_dir, "trial_balance_subtotals", first_month, last_month)
+    return tb.subtotals(mc.report_rows(on_dates), mc.ledger.ledgers)
+
+
+def trial_balance_omissions(spark: SparkSession, source_dir: str, first_month="2018-01-01", last_month="2018-03-01") -> DataFrame:
+    """Accounts that the trial balances leave out; fails if these and the reports do not add up to the marts."""
+    mc, on_dates = _close_months(spark, source_dir, "trial_balance_omissions", first_month, last_month)
+    balance, turnover = mc.balance_mart(), mc.turnover_mart()
+    left_out = written(tb.omissions(mc.ledger.accounts, mc.ledger.ledgers, balance, turnover, on_dates), "omissions")
+    months = [str(r[0]) for r in tb.unreconciled(mc.report_rows(on_dates), left_out, balance, turnover, on_dates).select("from_date").collect()]
+    if months:
+        raise ValueError(f"reports and omissions do not add up to the marts in {', '.join(months)}")
+    return left_out
+
+
 def month_close_run(spark: SparkSession, source_dir: str, on_date="2018-02-01") -> DataFrame:
     """Close one month end to end; reruns rewrite the same slices."""
     return open_close(spark, source_dir, "month_close").close(on_date)

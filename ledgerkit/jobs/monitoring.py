@@ -84,6 +84,22 @@ def ledger_balance_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return mon.ledger_balance_day(bal, L.ledgers, FIRST, LAST)
 
 
+def ledger_correspondence_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = read_ledger(spark, source_dir)
+    return mon.ledger_correspondence(L.postings, L.accounts, L.rates)
+
+
+def revalue_foreign_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = read_ledger(spark, source_dir)
+    balances = marts.balance_range_from_tables(L.balances, L.postings, L.accounts, L.rates, marts.SEED_DATE, LAST)
+    return mon.revaluation(balances, L.accounts, L.rates, FIRST, LAST)
+
+
+def overdrawn_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = read_ledger(spark, source_dir)
+    return mon.overdrawn_periods(marts.balance_range_from_tables(L.balances, L.postings, L.accounts, L.rates, marts.SEED_DATE, LAST))
+
+
 def accounts_valid_on(spark: SparkSession, source_dir: str, on_date="2018-02-28") -> DataFrame:
     L = read_ledger(spark, source_dir)
     return mon.accounts_valid_on(L.accounts, L.ledgers, on_date)

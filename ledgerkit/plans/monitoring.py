@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.calendar import as_day, day_lit, months_between
-from ledgerkit.functions.codes import currency_class, ledger_code, ledger_number
-from ledgerkit.functions.money import MONEY, RATE, unit_rate
+from ledgerkit.functions.codes import currency_class, ledger_code, ledger_number, side_sign
+from ledgerkit.functions.money import MONEY, RATE, to_roubles, unit_rate
 from ledgerkit.operators.rates import attach_rate, rate_grid
-from ledgerkit.operators.versions import day_spine, valid_on, versions_valid_at
+from ledgerkit.operators.versions import day_spine, one_version_a_day, valid_on, versions_valid_at
+from ledgerkit.plans.marts import SPAN_FIRST, account_versions_by_day
 
 
 def unmatched_posting_sides(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -200,6 +201,54 @@ def preview_rows(postings: DataFrame, on_date, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), *POSTING_COLUMNS)
 
 
+def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Postings and roubles between each pair of debited and credited ledger accounts, per month.
+
+    Postings are summed per day and pair of accounts before any join, so each
+    side's account version and rate are looked up once for all of them.
+    """
+    first, last = postings.agg(F.min("oper_date"), F.max("oper_date")).first()
+    pairs = postings.groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
+        F.count(F.lit(1)).alias("postings"), *[F.sum(c).cast(MONEY).alias(c) for c in ("debet_amount", "credit_amount")])
+    versions = one_version_a_day(accounts.select("account_rk", "data_actual_date", "data_actual_end_date", "account_number", "currency_rk"),
+                                 "account_rk", "data_actual_date", "data_actual_end_date")
+    grid = rate_grid(rates, first or SPAN_FIRST, last or SPAN_FIRST)
+    for side in ("debet", "credit"):
+        v = versions.select(F.col("account_rk").alias("_rk"), F.col("data_actual_date").alias("_from"), F.col("data_actual_end_date").alias("_to"),
+                            ledger_code(F.col("account_number")).alias(f"{side}_ledger"), F.col("currency_rk").alias("_currency"))
+        pairs = pairs.join(v, (F.col(f"{side}_account_rk") == F.col("_rk")) & valid_on(F.col("oper_date"), "_from", "_to"), "left")
+        pairs = attach_rate(pairs, grid, "_currency", "oper_date")
+        roubles = F.when(F.col("_rk").isNotNull(), F.col(f"{side}_amount") * F.coalesce(F.col("rate"), unit_rate()))
+        pairs = pairs.withColumn(f"{side}_rub", roubles).drop("_rk", "_from", "_to", "_currency", "rate", "rate_found")
+    return pairs.groupBy(F.trunc("oper_date", "MM").alias("month_start"), "debet_ledger", "credit_ledger").agg(
+        F.sum("postings").alias("postings"), F.sum("debet_rub").cast(MONEY).alias("debet_amount_rub"),
+        F.sum("credit_rub").cast(MONEY).alias("credit_amount_rub"))
+
+
+def revaluation(balance_mart: DataFrame, accounts: DataFrame, rates: DataFrame, first, last) -> DataFrame:
+    """Foreign-currency balances at each month-end's rate, with the gain against their stored roubles.
+
+    A rise is a gain on an active account and a loss on any other.
+    """
+    closing = balance_mart.where(F.col("on_date").isin([end for _, end in months_between(first, last)]))
+    held = account_versions_by_day(accounts, closing).where(currency_class(F.col("currency_code")) == "VAL")
+    held = attach_rate(held, rate_grid(rates, first, last), "currency_rk", "on_date").withColumn("rate", F.coalesce(F.col("rate"), unit_rate()))
+    held = held.withColumn("revalued_rub", to_roubles(F.col("balance_out"), F.col("rate")))
+    gain = side_sign(F.col("char_type")) * (F.col("revalued_rub") - F.col("balance_out_rub"))
+    return held.select("on_date", "account_rk", "currency_rk", "rate", "balance_out", "balance_out_rub", "revalued_rub", gain.cast("decimal(24,8)").alias("gain"))
+
+
+def overdrawn_periods(balance_mart: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which an account's balance is below zero, with each run's lowest day."""
+    below = balance_mart.where(F.col("balance_out") < 0)
+    run = F.date_sub("on_date", F.row_number().over(Window.partitionBy("account_rk").orderBy("on_date")))
+    lowest = F.min(F.struct("balance_out", "on_date", "balance_out_rub"))
+    return below.withColumn("_run", run).groupBy("account_rk", "_run").agg(
+        F.min("on_date").alias("first_day"), F.max("on_date").alias("last_day"), lowest.alias("l")).select(
+        "account_rk", "first_day", "last_day", F.col("l.balance_out").alias("lowest_balance"),
+        F.col("l.balance_out_rub").alias("lowest_balance_rub"), F.col("l.on_date").alias("lowest_day"))
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: its name and number of rows, copies included."""
     parts = [df.groupBy().agg(F.count(F.lit(1)).alias("row_count"))

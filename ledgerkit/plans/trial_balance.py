@@ -35,6 +35,13 @@ def _periods_frame(spark, periods: Sequence[tuple[dt.date, dt.date]]) -> DataFra
     return spark.createDataFrame(rows, "from_date date, to_date date, open_date date")
 
 
+def chart_by_month(ledgers: DataFrame, periods: DataFrame) -> DataFrame:
+    """The chart of accounts as it stands on each month's last day: its rows with the month's ``from_date``."""
+    p = F.broadcast(periods.select("from_date", "to_date"))
+    led = ledgers.join(p, (ledgers.start_date <= p.to_date) & (p.to_date <= ledgers.end_date))
+    return keep_latest(led, ["from_date", "ledger_account"], "start_date")
+
+
 def reporting_accounts(accounts: DataFrame, ledgers: DataFrame, periods: DataFrame) -> DataFrame:
     """(from_date, account_rk, ledger_account, chapter, char_type, currency_class) per month."""
     p = F.broadcast(periods.select("from_date", "to_date"))
@@ -42,10 +49,7 @@ def reporting_accounts(accounts: DataFrame, ledgers: DataFrame, periods: DataFra
                           "data_actual_date", "data_actual_end_date")
     valid = acc.join(p, (acc.data_actual_date <= p.to_date) & (p.to_date <= acc.data_actual_end_date))
     valid = keep_latest(valid, ["from_date", "account_rk"], "data_actual_date")
-    led = ledgers.select(F.col("ledger_account").alias("_ledger"), "chapter", "start_date", "end_date")
-    led = led.join(p, (led.start_date <= p.to_date) & (p.to_date <= led.end_date))
-    led = keep_latest(led, ["from_date", "_ledger"], "start_date").select(
-        F.col("from_date").alias("_l_from"), "_ledger", "chapter")
+    led = chart_by_month(ledgers, periods).select(F.col("from_date").alias("_l_from"), F.col("ledger_account").alias("_ledger"), "chapter")
     j = valid.join(led, (valid.from_date == led._l_from)
                    & (ledger_number(valid.account_number) == led._ledger))
     return j.select(
@@ -106,6 +110,56 @@ def trial_balance(accounts: DataFrame, ledgers: DataFrame, balance_mart: DataFra
     return agg.select(*REPORT_COLUMNS)
 
 
+#: Columns that a level of the full statement is grouped by, besides month and side.
+LEVELS = {"total": (), "chapter": ("chapter",), "section": ("chapter", "section_number"),
+          "ledger1": ("chapter", "section_number", "ledger1_account"),
+          "ledger": ("chapter", "section_number", "ledger1_account", "ledger_account")}
+
+
+def subtotals(report: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """The report's rows with subtotals up to each side's total, all levels in one aggregate.
+
+    A column that a level is not grouped by is NULL there.  A value that the
+    chart itself leaves NULL is a group of its own; ``level`` tells the two apart.
+    """
+    chart = chart_by_month(ledgers, report.select("from_date", "to_date").distinct()).select(
+        "from_date", F.col("ledger_account").alias("_ledger"), "section_number", "ledger1_account")
+    rows = report.withColumn("_ledger", ledger_number(F.col("ledger_account"))).join(chart, ["from_date", "_ledger"])
+    fixed, detail = ["from_date", "characteristic"], LEVELS["ledger"]
+    sums = rows.groupingSets([[*fixed, *level] for level in LEVELS.values()], *fixed, *detail).agg(
+        F.grouping_id().alias("_set"), *[F.sum(m).cast(MONEY).alias(m) for m in MEASURES])
+    level = F.element_at(F.create_map(*[F.lit(x) for name, columns in LEVELS.items()
+                                        for x in (2 ** (len(detail) - len(columns)) - 1, name)]), F.col("_set").cast("int"))
+    return sums.select("from_date", "characteristic", level.alias("level"), *detail, *MEASURES)
+
+
+def omissions(accounts: DataFrame, ledgers: DataFrame, balance_mart: DataFrame, turnover_mart: DataFrame, on_dates: Sequence) -> DataFrame:
+    """Accounts with balances or turnovers that no row of the month's report holds, and why."""
+    periods = _periods_frame(accounts.sparkSession, [report_period(d) for d in on_dates])
+    reported = reporting_accounts(accounts, ledgers, periods).select("from_date", "account_rk")
+    names = {"bin": "balance_in", "deb": "turn_deb", "cre": "turn_cre", "bout": "balance_out"}
+    left_out = month_facts(balance_mart, turnover_mart, periods).join(reported, ["from_date", "account_rk"], "left_anti").select(
+        "from_date", "account_rk", *[F.coalesce(c, F.lit(0)).cast(MONEY).alias(name) for c, name in names.items()])
+    left_out = left_out.where(reduce(or_, (F.col(c) != 0 for c in names.values())))
+    known = accounts.select("account_rk", F.lit(True).alias("_known")).distinct()
+    valid = accounts.join(F.broadcast(periods), F.col("to_date").between(F.col("data_actual_date"), F.col("data_actual_end_date"))).select(
+        "from_date", "account_rk", F.lit(True).alias("_valid")).distinct()
+    reason = F.when(F.col("_known").isNull(), "unknown").when(F.col("_valid").isNull(), "not_valid").otherwise("not_in_chart")
+    return (left_out.join(known, "account_rk", "left").join(valid, ["from_date", "account_rk"], "left")
+            .select("from_date", "account_rk", reason.alias("reason"), *names.values()))
+
+
+def unreconciled(report: DataFrame, left_out: DataFrame, balance_mart: DataFrame, turnover_mart: DataFrame, on_dates: Sequence) -> DataFrame:
+    """Months whose report and omissions do not add up to the marts; none if all is well."""
+    periods = _periods_frame(report.sparkSession, [report_period(d) for d in on_dates])
+    names = {"bin": "balance_in", "deb": "turn_deb", "cre": "turn_cre", "bout": "balance_out"}
+    marts = month_facts(balance_mart, turnover_mart, periods).select("from_date", *[(-F.col(c)).alias(name) for c, name in names.items()])
+    rows = marts.unionByName(left_out.select("from_date", *names.values())).unionByName(
+        report.select("from_date", *[F.col(f"{name}_total").alias(name) for name in names.values()]))
+    sums = rows.groupBy("from_date").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names.values()])
+    return sums.where(reduce(or_, (F.col(c) != 0 for c in names.values())))
+
+
 def consistency(report: DataFrame) -> DataFrame:
     """Roll-forward and total checks per report row."""
     s = F.when(F.col("characteristic") == ACTIVE_SIDE, F.lit(1)).otherwise(F.lit(-1))
