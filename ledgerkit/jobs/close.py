@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit import schemas as S
 from ledgerkit.functions.calendar import as_day, days_between, report_period
-from ledgerkit.plans import marts, trial_balance as tb
+from ledgerkit.plans import marts, restate, trial_balance as tb
 from ledgerkit.plans.audit import AuditLog
 from ledgerkit.session import store_root, written
 from ledgerkit.sources.tables import Ledger, read_ledger
@@ -78,6 +78,35 @@ class MonthClose:
         return self._step("account_balance", "balance", lambda: self.store.replace_days(
             df, BALANCE, "on_date", days_between(a, last)))
 
+    def restate_rates(self, before: DataFrame, first, last) -> DataFrame:
+        """Bring the marts of [first, last] up to date after rates arrived late; returns the restated balances.
+
+        ``before`` holds the rates the marts were computed with.  Only days
+        whose rows change are written.  Balances are compared with what the
+        stored turnovers lead to, so a run that stopped between the two marts
+        is finished by the next one, and a further run finds nothing to do.
+        The opening snapshot keeps the rate it was seeded with.
+        """
+        a, b, accounts = as_day(first), as_day(last), self.ledger.accounts
+        changed = written(restate.changed_rates(before, self.ledger.rates, a, b), "changed-rates")
+        days = sorted(r[0] for r in changed.select("on_date").distinct().collect())
+        if not days:
+            return self.spark.createDataFrame([], restate.DIFFERENCES)
+        stored = self.turnover_mart().where(F.col("on_date").isin(days)).select(*marts.TURNOVER_COLUMNS)
+        turnover = written(restate.restated_turnover(stored, accounts, changed), "restated-turnover")
+        differing = turnover.select(*marts.TURNOVER_COLUMNS).exceptAll(stored).select("on_date").distinct()
+        if moved := sorted(r[0] for r in differing.collect()):
+            self._step("restate_turnover", "turnover", lambda: self.store.replace_days(turnover.drop("touched"), TURNOVER, "on_date", moved))
+
+        touched = turnover.where("touched").select("account_rk").distinct()
+        moves = self.turnover_mart().where(F.col("on_date").between(F.lit(days[0]), F.lit(b)))
+        differences = written(restate.balance_differences(
+            self.balance_mart(), moves, accounts, touched, days[0] - dt.timedelta(days=1), days[0], b), "restated-balances")
+        if moved := sorted(r[0] for r in differences.select("on_date").distinct().collect()):
+            balances = written(restate.restated_balances(self.balance_mart(), differences, moved), "balances")
+            self._step("restate_balance", "balance", lambda: self.store.replace_days(balances, BALANCE, "on_date", moved))
+        return differences
+
     def report(self, on_dates) -> dict:
         df = tb.trial_balance(self.ledger.accounts, self.ledger.ledgers, self.balance_mart(),
                               self.turnover_mart(), on_dates)

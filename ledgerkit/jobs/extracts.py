@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit import schemas as S
 from ledgerkit.functions.text import normalize_code, parse_decimal
+from ledgerkit.jobs.quarantine import quarantine, salvage
 from ledgerkit.plans import cleanse as C
 from ledgerkit.plans import loading
 from ledgerkit.plans.audit import AuditLog
@@ -131,7 +132,7 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([l.checks for l in loads])
 
 
-PARSED, QUARANTINE = "_parsed", "quarantine"
+PARSED = "_parsed"
 
 
 def parse_to_store(store: Store, lines: DataFrame, run: int) -> X.ParsedExtracts:
@@ -140,26 +141,26 @@ def parse_to_store(store: Store, lines: DataFrame, run: int) -> X.ParsedExtracts
     The headers are written last, so lines that have headers are whole.
     """
     headers, data = f"{PARSED}/run={run}/headers", f"{PARSED}/run={run}/lines"
-    if not store.exists(headers):
+    if not store.finished(headers):
         parsed = X.parse_extracts(lines)
         parsed.data.write.partitionBy("table_name").parquet(store.path(data))
         parsed.headers.write.parquet(store.path(headers))
     return X.ParsedExtracts(store.read(headers), store.spark.read.schema(X.ParsedExtracts.DATA).parquet(store.path(data)))
 
 
-def write_tables(store: Store, loads: list[loading.TableLoad], run: int) -> dict[str, int]:
-    """Write each table's new version under the run's id; returns rows per table.
+def write_tables(store: Store, loads: list[loading.TableLoad], run: int) -> dict[str, tuple[str, int]]:
+    """Write each table's new version under the run's id; returns each table's (version, rows).
 
     A version that the run has already finished is kept.  The tables are
     independent, so small ones do not wait for large ones.
     """
     version = run_version(run)
 
-    def write(load: loading.TableLoad) -> int:
+    def write(load: loading.TableLoad) -> tuple[str, int]:
         name = load.spec.name
-        if store.exists(f"{name}/version={version}"):
-            return store.version(name, version).count()
-        return store.write_version(load.table, name, version)[1]
+        if store.finished(f"{name}/version={version}"):
+            return version, store.version(name, version).count()
+        return store.write_version(load.table, name, version)
 
     with ThreadPoolExecutor(len(loads)) as pool:
         return dict(zip([l.spec.name for l in loads], pool.map(write, loads)))
@@ -183,21 +184,22 @@ def load_tables(store: Store, lines: DataFrame, specs=loading.TABLES, process: s
     audit = AuditLog(store)
     steps = {spec.name: f"load_{spec.name}" for spec in specs}
     runs = audit.start_many(dict.fromkeys([process, *steps.values()]))
-    work = stopped if stopped and store.exists(f"{PARSED}/run={stopped}/headers") else runs[process]
+    work = stopped if stopped and store.finished(f"{PARSED}/run={stopped}/headers") else runs[process]
     try:
         parsed = parse_to_store(store, lines, work)
         loads, facts = loading.settle([loading.load_table(parsed, spec) for spec in specs])
-        rows = write_tables(store, loads, work)
+        versions = write_tables(store, loads, work)
+        rows = {table: n for table, (_, n) in versions.items()}
         read = {r[0]: r[1] for r in facts.groupBy("table_name").agg(F.sum("lines_read")).collect()}
-        store.append(facts.where("reason is not null").select("file_name", "reason", "table_name", F.lit(runs[process]).alias("log_id")), QUARANTINE)
-        store.commit(dict.fromkeys(rows, run_version(work)))
+        quarantine(store, facts, f"run-{runs[process]}")
+        store.commit({table: version for table, (version, _) in versions.items()})
     except Exception as exc:
         audit.close_many("FAILED", {p: (log_id, None, f"{type(exc).__name__}: {exc}") for p, log_id in runs.items()})
         raise
     done = {process: (runs[process], sum(rows.values()), f"read {sum(read.values())} lines")}
     done |= {steps[t]: (runs[steps[t]], n, f"read {read.get(t, 0)} lines") for t, n in rows.items()}
     audit.close_many("SUCCESS", done)
-    return loading.load_report(lines, [replace(l, table=store.version(l.spec.name, run_version(work))) for l in loads], facts)
+    return loading.load_report(lines, [replace(l, table=store.version(l.spec.name, versions[l.spec.name][0])) for l in loads], facts)
 
 
 def _load_one(spark: SparkSession, source_dir: str, spec: S.TableSpec) -> DataFrame:
@@ -234,3 +236,11 @@ def load_ledger_accounts_extract(spark: SparkSession, source_dir: str) -> DataFr
 def load_extract_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every drop into the six detail tables; returns the per-drop load report."""
     return load_tables(Store(spark, store_root(spark, source_dir, "extract_load")), _lines(spark, source_dir))
+
+
+def salvage_rejected_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every drop, then the good lines of the files that were rejected; returns what became of each of their lines."""
+    store = Store(spark, store_root(spark, source_dir, "salvage"))
+    lines = _lines(spark, source_dir)
+    load_tables(store, lines)
+    return salvage(store, lines)

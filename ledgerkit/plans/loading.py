@@ -50,23 +50,26 @@ def dedup_in_file(clean: DataFrame, spec: S.TableSpec) -> DataFrame:
     return keep_last(clean, by, F.col("line_no"))
 
 
-def violations(kept: DataFrame, spec: S.TableSpec) -> DataFrame:
-    """(file_name, rule, violations) with violations > 0, after in-file dedup."""
+def rule_breaks(rows: DataFrame, spec: S.TableSpec) -> dict[str, Column]:
+    """For each rule, how many values of a cleansed row break it."""
     def missing(c: str):
         # An unreadable integer is present (a bad_integer), not missing.
         bad = f"_bad_{c}"
-        return F.col(c).isNull() & ~F.col(bad) if bad in kept.columns else F.col(c).isNull()
-
-    nulls = sum((missing(c).cast("long") for c in spec.required), F.lit(0))
-    long_ = sum(((F.length(F.col(c)) > spec.col(c).max_len).cast("long")
-                 for c in TOO_LONG_COLUMNS if c in spec.names and spec.col(c).max_len), F.lit(0))
-    bad = sum((F.col(f"_bad_{c}").cast("long") for c in spec.names if f"_bad_{c}" in kept.columns), F.lit(0))
-    agg = kept.groupBy("file_name").agg(
-        F.sum((nulls > 0).cast("long")).alias("null_required"),
-        F.sum((long_ > 0).cast("long")).alias("too_long"),
-        F.sum((bad > 0).cast("long")).alias("bad_integer"))
-    rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations"))
-                      for r in ("null_required", "too_long", "bad_integer")])
+        return F.col(c).isNull() & ~F.col(bad) if bad in rows.columns else F.col(c).isNull()
+
+    def values(tests) -> Column:
+        return sum((F.coalesce(t, F.lit(False)).cast("long") for t in tests), F.lit(0).cast("long"))
+
+    return {"null_required": values(missing(c) for c in spec.required),
+            "too_long": values(F.length(F.col(c)) > spec.col(c).max_len for c in TOO_LONG_COLUMNS if c in spec.names and spec.col(c).max_len),
+            "bad_integer": values(F.col(f"_bad_{c}") for c in spec.names if f"_bad_{c}" in rows.columns)}
+
+
+def violations(kept: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """(file_name, rule, violations): values that break a rule, after in-file dedup; only rules that are broken."""
+    breaks = rule_breaks(kept, spec)
+    agg = kept.groupBy("file_name").agg(*[F.sum(count).alias(rule) for rule, count in breaks.items()])
+    rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in breaks])
     return agg.select("file_name", F.inline(rules)).where(F.col("violations") > 0)
 
 
@@ -94,6 +97,18 @@ class TableLoad:
     line_counts: DataFrame   # file_name, lines_read
 
 
+def with_faults(rows: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """Cleansed rows with ``faults``: the rules that each one breaks, comma-separated, empty for a good row."""
+    named = [F.when(count > 0, rule) for rule, count in rule_breaks(rows, spec).items()]
+    return rows.withColumn("faults", F.concat_ws(",", *named))
+
+
+def merge_rows(current: DataFrame, files: DataFrame, rows: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """``current`` with these files' rows replaced by ``rows``; of equal keys the last line stays."""
+    pool = current.select(*rows.columns).join(files, "file_name", "left_anti").select(*rows.columns).unionByName(rows)
+    return keep_last(pool, [F.col(k) for k in spec.key], F.struct("file_name", "line_no")).select(*rows.columns) if spec.key else pool
+
+
 def accepted_rows(kept: DataFrame, rejected: DataFrame, spec: S.TableSpec) -> DataFrame:
     """The table's rows: those of files not rejected, the last one per key."""
     out_cols = [*spec.key_first, "file_name", "line_no"]

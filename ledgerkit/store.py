@@ -48,6 +48,14 @@ class Store:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def _found(self, name: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
+    def finished(self, table: str) -> bool:
+        """Whether the folder's write ran to its end; one that was stopped may leave files, but no success mark."""
+        return self._found(f"{table}/_SUCCESS")
+
     # -- day slices ---------------------------------------------------------
     def replace_days(self, df: DataFrame, table: str, day_col: str,
                      days: Iterable[dt.date]) -> dict[dt.date, int]:
@@ -86,8 +94,12 @@ class Store:
         return self.read(f"{table}/version={version}")
 
     def write_version(self, df: DataFrame, table: str, version: str | None = None) -> tuple[str, int]:
-        """Write ``df`` as a new, not yet current version of ``table``; returns (version, rows)."""
-        version = version or f"{time.time_ns():020d}"
+        """Write ``df`` as a new, not yet current version of ``table``; returns (version, rows).
+
+        The version gets another name if a stopped write has left something under the given one.
+        """
+        if not version or self._found(f"{table}/version={version}"):
+            version = f"{time.time_ns():020d}"
         written = Observation(f"version_{table}_{version}")
         df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.path(table)}/version={version}")
         return version, int(written.get["rows"])

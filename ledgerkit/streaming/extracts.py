@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.jobs.quarantine import quarantine
 from ledgerkit.plans import loading
 from ledgerkit.sources import extracts as X
 from ledgerkit.store import Store
 
 FILE_FACTS = "extract_file_facts"
-QUARANTINE = "quarantine"
 
 
 def apply_extract_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
@@ -39,9 +39,8 @@ def apply_extract_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
         merged = (loading.keep_last(pool, [F.col(k) for k in l.spec.key], F.struct("file_name", "line_no"))
                   if l.spec.key else pool).select(*out_cols)
         store.publish(merged, l.spec.name)
-    rejected = facts.where("reason is not null").select("file_name", "reason", "table_name")
-    for rows, table in ((rejected, QUARANTINE), (facts, FILE_FACTS)):
-        rows.write.mode("overwrite").parquet(f"{store.path(table)}/batch_id={batch_id}")
+    quarantine(store, facts, f"batch-{batch_id}")
+    facts.write.mode("overwrite").parquet(f"{store.path(FILE_FACTS)}/batch_id={batch_id}")
 
 
 def load_report_from_store(store: Store, table_names) -> DataFrame:

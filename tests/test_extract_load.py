@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit.jobs import extracts
+from ledgerkit.jobs.quarantine import FILES as QUARANTINED
 from ledgerkit.jobs.stores import refresh_table, resume_extract_load
 from ledgerkit.plans.audit import AuditLog
 from ledgerkit.plans.loading import TABLES
@@ -36,7 +37,7 @@ def test_tables_quarantine_and_audit(spark, tmp_path):
     assert report["d1", "ft_posting_f"] == ("loaded", 3, 3)
     assert report["d2", "ft_balance_f"] == ("rejected", 1, 0)
     assert report["d2", "ft_posting_f"] == ("missing", 0, 0)
-    assert [tuple(r)[:3] for r in store.read(extracts.QUARANTINE).collect()] == [("d2/ft_balance_f.csv", "unknown_column", "ft_balance_f")]
+    assert [tuple(r)[:3] for r in store.read(QUARANTINED).collect()] == [("d2/ft_balance_f.csv", "unknown_column", "ft_balance_f")]
     done = runs(store)
     assert {r.status for r in done.values()} == {"SUCCESS"} and len(done) == len(TABLES) + 1
     assert (done["load_ft_balance_f"].rows_processed, done["load_ft_balance_f"].message) == (2, "read 3 lines")
@@ -70,6 +71,29 @@ def test_a_stopped_load_changes_nothing_and_is_resumed(spark, tmp_path, monkeypa
     assert runs(store)["load_extract_batch"].status == "SUCCESS"
 
 
+def test_a_write_that_fails_part_way_is_resumed(spark, tmp_path, monkeypatch):
+    """One posting cannot be written, after others were; what the stopped write left is not taken for a version."""
+    store, write = Store(spark, str(tmp_path)), Store.write_version
+
+    def failing(self, df, table, version=None):
+        if table == "ft_posting_f":
+            bad = F.when(F.col("line_no") == 4, F.raise_error(F.lit("disk full"))).otherwise(F.col("file_name"))
+            df = df.repartition(3, "line_no").withColumn("file_name", bad)
+        return write(self, df, table, version)
+
+    monkeypatch.setattr(Store, "write_version", failing)
+    with pytest.raises(Exception, match="disk full"):
+        extracts.load_tables(store, made_up_lines(spark, FILES))
+    monkeypatch.undo()
+    # As if the job had been killed while its files were moved into place.
+    run = max(r.log_id for r in AuditLog(store).runs().where("process_name = 'load_extract_batch'").collect())
+    half = f"{store.path('ft_posting_f')}/version={extracts.run_version(run)}"
+    spark.range(1).write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    resume_extract_load(store, made_up_lines(spark, FILES))
+    assert counts(store) == {"ft_balance_f": 2, "ft_posting_f": 3}
+    assert set(store.current("ft_posting_f").columns) > {"oper_date", "credit_amount"}
+
+
 def test_refresh_keeps_the_table_if_the_new_rows_are_not_valid(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     rows = spark.range(3).withColumn("v", F.lit("old"))
