@@ -14,6 +14,7 @@ import importlib
 from pyspark.sql import SparkSession
 
 from ledgerkit.operators.sizing import RECOMMENDED_CONF
+from ledgerkit.session import scratch
 
 
 def main(argv=None) -> None:
@@ -29,7 +30,8 @@ def main(argv=None) -> None:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    job(spark, args.source_dir, **kwargs).write.mode("overwrite").parquet(args.output_dir)
+    with scratch(spark):
+        job(spark, args.source_dir, **kwargs).write.mode("overwrite").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -145,6 +145,7 @@ def parse_to_store(store: Store, lines: DataFrame, run: int) -> X.ParsedExtracts
         parsed = X.parse_extracts(lines)
         parsed.data.write.partitionBy("table_name").parquet(store.path(data))
         parsed.headers.write.parquet(store.path(headers))
+        store.made.add(f"{PARSED}/run={run}")
     return X.ParsedExtracts(store.read(headers), store.spark.read.schema(X.ParsedExtracts.DATA).parquet(store.path(data)))
 
 
@@ -199,6 +200,7 @@ def load_tables(store: Store, lines: DataFrame, specs=loading.TABLES, process: s
     done = {process: (runs[process], sum(rows.values()), f"read {sum(read.values())} lines")}
     done |= {steps[t]: (runs[steps[t]], n, f"read {read.get(t, 0)} lines") for t, n in rows.items()}
     audit.close_many("SUCCESS", done)
+    store.discard(f"{PARSED}/run={work}")
     return loading.load_report(lines, [replace(l, table=store.version(l.spec.name, versions[l.spec.name][0])) for l in loads], facts)
 
 

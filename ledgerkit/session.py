@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +36,26 @@ def store_root(spark: SparkSession, source_dir: str, job: str, fresh: bool = Fal
     return f"{shared_root(spark)}/ledgerkit/{tag}/{job}{suffix}"
 
 
+_scratch = threading.local()
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are written inside the block; its results must be stored by its end."""
+    outer, _scratch.paths = getattr(_scratch, "paths", None), []
+    try:
+        yield
+    finally:
+        for name in _scratch.paths:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _scratch.paths = outer
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so later steps do not recompute it."""
     path = f"{shared_root(df.sparkSession)}/ledgerkit/written/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if getattr(_scratch, "paths", None) is not None:
+        _scratch.paths.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,13 +8,20 @@
   its own folder and becomes current only when a commit row is appended
   afterwards, so readers see the old version or the new one, never a half
   written or empty table.
+* ``publish_part`` and ``publish_buckets``: a version may consist of several
+  folders, joined by ``+`` in its name.  New rows, or the buckets of keys that a
+  merge touches, are written to folders of their own; the rest is taken over as
+  it is.
+* ``tidy``: remove what is no longer current, as far as this object wrote it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +29,16 @@ from pyspark.sql.utils import AnalysisException
 
 
 COMMITS = "table_name string, version string, committed long"
+READERS = "reader string, table_name string, version string, since timestamp, open boolean"
+#: Appended parts of a table before they are merged into one.
+MOST_PARTS = 50
 
 
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.made: set[str] = set()  # folders that this object wrote, the only ones it may remove
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -48,9 +59,20 @@ class Store:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _found(self, name: str) -> bool:
+    def _folder(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _found(self, name: str) -> bool:
+        files, path = self._folder(name)
+        return files.exists(path)
+
+    def discard(self, name: str) -> None:
+        """Remove a folder that this object wrote; any other stays."""
+        if name in self.made:
+            files, path = self._folder(name)
+            files.delete(path, True)
+            self.made.remove(name)
 
     def finished(self, table: str) -> bool:
         """Whether the folder's write ran to its end; one that was stopped may leave files, but no success mark."""
@@ -91,7 +113,7 @@ class Store:
 
     # -- whole-table versions ------------------------------------------------
     def version(self, table: str, version: str) -> DataFrame:
-        return self.read(f"{table}/version={version}")
+        return self.spark.read.parquet(*[f"{self.path(table)}/version={part}" for part in version.split("+")])
 
     def write_version(self, df: DataFrame, table: str, version: str | None = None) -> tuple[str, int]:
         """Write ``df`` as a new, not yet current version of ``table``; returns (version, rows).
@@ -102,6 +124,7 @@ class Store:
             version = f"{time.time_ns():020d}"
         written = Observation(f"version_{table}_{version}")
         df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.path(table)}/version={version}")
+        self.made.add(f"{table}/version={version}")
         return version, int(written.get["rows"])
 
     def commit(self, versions: dict[str, str]) -> None:
@@ -116,15 +139,84 @@ class Store:
         self.commit({table: version})
         return rows
 
-    def current(self, table: str, schema=None) -> DataFrame:
+    def publish_part(self, df: DataFrame, table: str, part: str) -> int:
+        """Add ``df`` to ``table`` without rewriting its rows; a repeated part replaces itself."""
+        parts = [p for p in self.parts(table) if not p.startswith(f"{part}.")]
+        version, rows = self.write_version(df, table, f"{part}.{time.time_ns():020d}")
+        if len(parts) >= MOST_PARTS:
+            parts = [self.write_version(self.version(table, "+".join(parts)), table)[0]]
+        self.commit({table: "+".join([*parts, version])})
+        return rows
+
+    def publish_buckets(self, df: DataFrame, table: str, bucket: str, replaced: Iterable[str]) -> None:
+        """Write ``df`` in a folder for each value of ``bucket``, in place of the ``replaced`` parts of the table."""
+        kept, version = [p for p in self.parts(table) if p not in set(replaced)], f"{time.time_ns():020d}"
+        seen = Observation(f"buckets_{table}_{version}")
+        (df.hint("rebalance", bucket).observe(seen, F.collect_set(bucket).alias("values"))
+         .write.partitionBy(bucket).parquet(f"{self.path(table)}/version={version}"))
+        new = [f"{version}/{bucket}={value}" for value in sorted(seen.get["values"])]
+        self.made.update(f"{table}/version={part}" for part in new)
+        if kept or new:
+            self.commit({table: "+".join([*kept, *new])})
+
+    def current_version(self, table: str) -> str | None:
         commits = self.read("_commits", COMMITS)
         if not commits.isEmpty():
             # Rows of stores written before commits had a time get none, and come first.
             commits = self.spark.read.schema(COMMITS).parquet(self.path("_commits"))
         order = F.struct(F.coalesce("committed", F.lit(0)), "version")
-        version = commits.where(F.col("table_name") == table).agg(F.max_by("version", order)).first()[0]
+        return commits.where(F.col("table_name") == table).agg(F.max_by("version", order)).first()[0]
+
+    def parts(self, table: str) -> list[str]:
+        """The folders of the current version; none if the table was never committed."""
+        version = self.current_version(table)
+        return version.split("+") if version else []
+
+    def current(self, table: str, schema=None) -> DataFrame:
+        version = self.current_version(table)
         if version is None:
             if schema is None:
                 raise FileNotFoundError(f"no committed version of {table}")
             return self.spark.createDataFrame([], schema)
         return self.version(table, version)
+
+    # -- old versions --------------------------------------------------------
+    @contextmanager
+    def reading(self, table: str) -> Iterator[DataFrame]:
+        """The current rows, which stay readable until the block ends, whatever is stored and tidied meanwhile."""
+        entry = (uuid.uuid4().hex, table, self.current_version(table))
+
+        def note(is_open: bool) -> None:
+            row = (*entry, dt.datetime.now(dt.timezone.utc), is_open)
+            self.append(self.spark.createDataFrame([row], READERS).coalesce(1), "_readers")
+
+        note(True)
+        try:
+            yield self.version(table, entry[2])
+        finally:
+            note(False)
+
+    def _read_parts(self, table: str, longest: dt.timedelta) -> set[str]:
+        """Parts that somebody is reading; a reader that never said it had finished counts for ``longest``."""
+        since = dt.datetime.now(dt.timezone.utc) - longest
+        readers = self.read("_readers", READERS).where(F.col("table_name") == table)
+        open_ = readers.groupBy("reader", "version").agg(F.bool_and("open").alias("open"), F.min("since").alias("since"))
+        return {part for r in open_.where(F.col("open") & (F.col("since") > F.lit(since))).collect() for part in r["version"].split("+")}
+
+    def tidy(self, table: str, longest_read: dt.timedelta = dt.timedelta(days=1)) -> None:
+        """Merge a table's appended parts, then remove its superseded ones.
+
+        Only folders that this object wrote are removed, and none that is being read.
+        """
+        parts = self.parts(table)
+        if len(parts) > 1 and not any("/" in part for part in parts):
+            self.publish(self.version(table, "+".join(parts)), table)
+            parts = self.parts(table)
+        in_use = {f"{table}/version={part}" for part in {*parts, *self._read_parts(table, longest_read)}}
+        for name in [m for m in self.made if m.startswith(f"{table}/version=") and m not in in_use]:
+            self.discard(name)
+
+    def stored_versions(self, table: str) -> int:
+        """How many versions of the table are stored, the current one included."""
+        files, path = self._folder(table)
+        return sum(f.getPath().getName().startswith("version=") for f in files.listStatus(path)) if files.exists(path) else 0

@@ -1,11 +1,13 @@
 """Streaming extract ingest: load extract files as they land.
 
 Each micro-batch holds whole files.  Only the batch's files are decoded,
-split, cleansed and checked; their accepted rows are merged into each
-current table (rows of the same files replaced, then the last line per key
-in (file_name, line_no) order kept), and the merged table is committed as a
-new version.  Per-file facts (lines read, rejection) and quarantined files are
-written under the batch id, so a replayed batch overwrites its own output.
+split, cleansed and checked.  Accepted postings, which have no key, are added
+as files of their own; stored ones are rewritten only if one of the files had
+landed before.  Rows of the other tables are merged into the current ones
+(rows of the same files replaced, then the last line per key in
+(file_name, line_no) order kept).  Per-file facts (lines read, rejection) and
+quarantined files are written under the batch id, so a replayed batch
+overwrites its own output.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.jobs.quarantine import quarantine
 from ledgerkit.plans import loading
+from ledgerkit.session import scratch
 from ledgerkit.sources import extracts as X
 from ledgerkit.store import Store
 
@@ -23,22 +26,19 @@ FILE_FACTS = "extract_file_facts"
 
 def apply_extract_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     parsed = X.parse_extracts(batch)
-    files = [r[0] for r in batch.select("file_name").distinct().collect()]
-    touched = [spec for spec in loading.TABLES if any(n.endswith(f"{spec.name}.csv") for n in files)]
+    names = {r[0] for r in batch.select(X.table_of(F.col("file_name"))).distinct().collect()}
+    touched = [spec for spec in loading.TABLES if spec.name in names]
     if not touched:
         return
     loads, facts = loading.settle([loading.load_table(parsed, spec) for spec in touched])
+    files = facts.select("file_name")
+    earlier = store.read(FILE_FACTS, "file_name string, batch_id bigint").where(F.col("batch_id") != batch_id)
+    again = not earlier.join(files, "file_name", "left_semi").isEmpty()
     for l in loads:
-        out_cols = l.table.columns
-        try:
-            current = store.current(l.spec.name)
-        except FileNotFoundError:
-            current = None
-        others = current.where(~F.col("file_name").isin(files)) if current is not None else None
-        pool = l.table if others is None else others.select(*out_cols).unionByName(l.table)
-        merged = (loading.keep_last(pool, [F.col(k) for k in l.spec.key], F.struct("file_name", "line_no"))
-                  if l.spec.key else pool).select(*out_cols)
-        store.publish(merged, l.spec.name)
+        if not l.spec.key and not again:
+            store.publish_part(l.table, l.spec.name, f"batch-{batch_id}")
+        else:
+            store.publish(loading.merge_rows(store.current(l.spec.name, l.table.schema), files, l.table, l.spec), l.spec.name)
     quarantine(store, facts, f"batch-{batch_id}")
     facts.write.mode("overwrite").parquet(f"{store.path(FILE_FACTS)}/batch_id={batch_id}")
 
@@ -71,5 +71,9 @@ def load_report_from_store(store: Store, table_names) -> DataFrame:
 
 def start_extract_stream(lines_stream: DataFrame, store: Store, checkpoint: str):
     """Start the ingest; each micro-batch must hold whole files (land a drop's files together)."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        with scratch(store.spark):
+            apply_extract_batch(store, batch, batch_id)
+
     return (lines_stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: apply_extract_batch(store, batch, batch_id)).start())
+            .foreachBatch(each).start())

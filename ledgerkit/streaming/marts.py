@@ -21,6 +21,7 @@ from ledgerkit.jobs.close import TURNOVER, MonthClose
 from ledgerkit.operators.rates import attach_rate, rate_grid
 from ledgerkit.plans import marts
 from ledgerkit.plans.marts import account_versions_by_day, posting_legs
+from ledgerkit.session import scratch, written
 
 
 def running_sides(postings_stream: DataFrame, first, last) -> DataFrame:
@@ -48,8 +49,9 @@ def apply_turnover_batch(mc: MonthClose, updated_sides: DataFrame, first, last)
     stored = mc.turnover_mart().where(F.col("on_date").isin(days))
     kept = stored.join(updated_sides.select("on_date", "account_rk"), ["on_date", "account_rk"], "left_anti")
     # Materialise the merged days before overwriting the days they are read from.
-    merged = kept.unionByName(fresh.select(*marts.TURNOVER_COLUMNS)).checkpoint()
-    mc.store.replace_days(merged, TURNOVER, "on_date", days)
+    merged = kept.unionByName(fresh.select(*marts.TURNOVER_COLUMNS))
+    with scratch(mc.spark):
+        mc.store.replace_days(written(merged, "merged-days"), TURNOVER, "on_date", days)
     return days
 
 
