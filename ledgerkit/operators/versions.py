@@ -20,11 +20,6 @@ def valid_on(day: Column, start: str, end: str) -> Column:
     return (F.col(start) <= day) & (day <= F.col(end))
 
 
-def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key of a table whose equal-key rows are exact copies."""
-    return df.dropDuplicates(list(key))
-
-
 def keep_latest(df: DataFrame, by: Sequence[str], start: str) -> DataFrame:
     """Keep, per ``by``, the row with the largest ``start`` (one of equal copies)."""
     w = Window.partitionBy(*by).orderBy(F.col(start).desc())

@@ -1,8 +1,8 @@
 """Read the typed detail tables from a folder of parquet tables.
 
-Each table is read with column pruning left to Catalyst, conformed to its
-declared types by name, and, for keyed dimensions, reduced to one row per key
-(equal-key rows are copies).  Postings keep every row: identical postings are
+Each table is read with column pruning left to Catalyst and conformed to its
+declared types by name.  Keyed tables hold one row per key, as every load
+leaves them, so reading them needs no shuffle.  Identical postings are
 separate transactions.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit import schemas as S
-from ledgerkit.operators.versions import drop_copies
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -35,8 +34,7 @@ def conform(df: DataFrame, spec: S.TableSpec) -> DataFrame:
 
 
 def read_detail(spark: SparkSession, base_dir: str, spec: S.TableSpec) -> DataFrame:
-    df = conform(read_table(spark, base_dir, spec.name), spec)
-    return drop_copies(df, spec.key) if spec.key else df
+    return conform(read_table(spark, base_dir, spec.name), spec)
 
 
 @dataclass
