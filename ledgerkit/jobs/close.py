@@ -172,16 +172,12 @@ def account_balance_range(spark: SparkSession, source_dir: str,
             .select(*marts.BALANCE_COLUMNS))
 
 
-def account_balance_day(spark: SparkSession, source_dir: str, on_date="2018-02-01") -> DataFrame:
-    """One day's balances from the stored previous day and that day's turnover."""
+def account_balance_day(mc: MonthClose, on_date) -> DataFrame:
+    """One day's balances from the stored day before and that day's turnover; all other stored days stay as they are."""
     d = as_day(on_date)
-    mc = open_close(spark, source_dir, "balance_day")
-    mc.seed()
-    mc.turnover(marts.SPAN_FIRST, d)
-    if d > marts.SPAN_FIRST:
-        mc.balance(marts.SPAN_FIRST, d - dt.timedelta(days=1))
+    mc.turnover(d, d)
     mc.balance(d, d)
-    return mc.balance_mart().where(F.col("on_date") == F.lit(d)).select(*marts.BALANCE_COLUMNS)
+    return mc.stored_balances(d).select(*marts.BALANCE_COLUMNS)
 
 
 def trial_balance_month(spark: SparkSession, source_dir: str, on_date="2018-02-01") -> DataFrame:

@@ -9,7 +9,7 @@ from ledgerkit import schemas as S
 from ledgerkit.functions.calendar import report_period
 from ledgerkit.plans import exchange, marts, trial_balance as tb
 from ledgerkit.plans.audit import AuditLog
-from ledgerkit.session import store_root
+from ledgerkit.session import store_root, written
 from ledgerkit.sources import report_csv
 from ledgerkit.sources.tables import Ledger, read_ledger, read_table
 from ledgerkit.store import Store
@@ -27,6 +27,11 @@ def trial_balance_in_memory(L: Ledger, on_dates) -> DataFrame:
     return tb.trial_balance(L.accounts, L.ledgers, bal, tv, on_dates)
 
 
+def quarter_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarter's trial balances, computed once and stored for the steps that read them."""
+    return written(trial_balance_in_memory(read_ledger(spark, source_dir), QUARTER), "quarter-report")
+
+
 def _adjustments(spark, source_dir):
     return read_table(spark, source_dir, "report_adjustments").select(
         F.col("from_date").cast("date"), F.col("ledger_account").cast("string"),
@@ -76,13 +81,13 @@ def report_import_csv(spark: SparkSession, source_dir: str, on_date="2018-02-01"
 
 def report_adjust(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarter's trial balances with the requested cell edits applied."""
-    report = trial_balance_in_memory(read_ledger(spark, source_dir), QUARTER)
+    report = quarter_report(spark, source_dir)
     return exchange.adjust_report(report, _adjustments(spark, source_dir))
 
 
 def report_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export each month, edit each file, import the edited files as the copy."""
-    report = trial_balance_in_memory(read_ledger(spark, source_dir), QUARTER)
+    report = quarter_report(spark, source_dir)
     adjustments = _adjustments(spark, source_dir)
     store = _store(spark, source_dir, "report_round_trip", fresh=True)
     edited = []
@@ -104,17 +109,15 @@ def report_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_diff(spark: SparkSession, source_dir: str, keys=("from_date", "ledger_account"),
                 measure: str = "balance_out_rub") -> DataFrame:
     """Cells of one measure that differ between the trial balance and its edited copy."""
-    report = trial_balance_in_memory(read_ledger(spark, source_dir), QUARTER)
+    report = quarter_report(spark, source_dir)
     modified = exchange.adjust_report(report, _adjustments(spark, source_dir))
     return exchange.report_diff(report, modified, keys, measure)
 
 
 def append_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append each month's trial balance once to a history table."""
-    L = read_ledger(spark, source_dir)
+    report = quarter_report(spark, source_dir)
     store = _store(spark, source_dir, "report_history", fresh=True)
     for d in QUARTER:
-        store.append(trial_balance_in_memory(L, [d]), "dm_f101_round_f_history")
+        store.append(report.where(F.col("from_date") == F.lit(report_period(d)[0])), "dm_f101_round_f_history")
     return store.read("dm_f101_round_f_history").select(*tb.REPORT_COLUMNS)
-
-

@@ -40,21 +40,17 @@ def adjust_report(report: DataFrame, adjustments: DataFrame) -> DataFrame:
     Adjustments match on (from_date, ledger_account, column_name), exactly.
     A cell listed several times takes every factor; unknown rows or columns
     have no effect; totals are left as they were unless adjusted themselves.
+    Only cells that have a factor pass through Python; ``report`` is read twice,
+    so store it first if it is costly.
     """
-    adj = (adjustments.where(F.col("column_name").isin(*MEASURES))
-           .groupBy("from_date", "ledger_account", "column_name")
-           .agg(F.collect_list(F.col("factor").cast("string")).alias("factors")))
-    cells = F.map_from_entries(F.collect_list(F.struct("column_name", "factors")))
-    per_row = adj.groupBy("from_date", "ledger_account").agg(cells.alias("_factors"))
-    j = report.join(per_row, ["from_date", "ledger_account"], "left")
-    cols = []
-    for c in report.columns:
-        if c in MEASURES:
-            fs = F.col("_factors").getItem(c)
-            cols.append(F.when(fs.isNull(), F.col(c)).otherwise(_scaled(F.col(c), fs)).cast(MONEY).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+    row = ["from_date", "ledger_account"]
+    factors = (adjustments.where(F.col("column_name").isin(*MEASURES)).groupBy(*row, "column_name")
+               .agg(F.collect_list(F.col("factor").cast("string")).alias("factors")))
+    values = F.create_map(*[x for m in MEASURES for x in (F.lit(m), F.col(m).cast(MONEY))])
+    cells = report.join(factors, row).select(*row, "column_name", _scaled(F.element_at(values, F.col("column_name")), F.col("factors")).alias("value"))
+    edited = cells.groupBy(*row).agg(F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("_edited"))
+    new = {m: F.coalesce(F.try_element_at("_edited", F.lit(m)), F.col(m)).cast(MONEY).alias(m) for m in MEASURES}
+    return report.join(edited, row, "left").select(*[new.get(c, F.col(c)) for c in report.columns])
 
 
 def report_diff(original: DataFrame, modified: DataFrame, keys=("from_date", "ledger_account"),
