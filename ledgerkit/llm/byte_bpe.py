@@ -8,7 +8,7 @@ table, and rows are compacted after the merge.  A row is done when none of
 its pairs is in the vocabulary.
 
 Results equal those of encoding without special tokens: their strings are
-ordinary text.  Defined cases: a null or empty text has no tokens and decodes
+ordinary text.  Defined cases: an empty table gives an empty result; a null or empty text has no tokens and decodes
 to no bytes.  Every row is encoded alone, so repeated rows are harmless.
 """
 

@@ -11,7 +11,7 @@ A control string inside a text or role gets a backslash after its first
 character, and one more if it already has some, so ``read_turns`` can restore
 every text exactly.
 
-Defined cases: a null text or role is empty; turns are ordered by number, then
+Defined cases: an empty table gives an empty result; a null text or role is empty; turns are ordered by number, then
 role and text, and repeated rows stay as turns of their own; a conversation
 whose order is not allowed is still formatted, and ``allowed`` is false from
 the first wrong turn on; a null conversation id is a conversation of its own.

@@ -6,7 +6,7 @@ long a stretch of some item ends there.  Stretches of at least ``window``
 words (or a whole item, if it is shorter) are passages.
 
 Words are runs of ASCII digits, ASCII letters (case folded) and non-ASCII
-characters.  Defined cases: a null or empty text has no words and no
+characters.  Defined cases: an empty table gives an empty result; a null or empty text has no words and no
 passages; an item without words matches nothing; items that share an id count
 once; an item without an id still matches but is not listed; with no items,
 documents come back unchanged.  Every row is judged alone, so repeated rows
@@ -17,13 +17,15 @@ from __future__ import annotations
 
 import pickle
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.tables import written
+from ledgerkit.llm.tables import free_name, only, written
 from ledgerkit.llm.token_pool import resident
 
 #: Words of test items that one automaton holds; more items are matched in several passes.
@@ -39,102 +41,130 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class PassageAutomaton:
-    """Suffix automaton over the words of many items; state 0 is the empty match."""
+    """Suffix automaton over the words of many items; state 0 is the empty match.
+
+    Words are numbered, and states are places in flat arrays.  Most states have
+    one way on, kept in ``word`` and ``to``; only the others need a dictionary.
+    """
 
     def __init__(self, window: int):
-        self.window = window
-        self.next: list[dict[bytes, int]] = [{}]
-        self.link = [-1]
-        self.length = [0]
-        self.vocabulary: set[bytes] = set()
-        self.endings: dict[int, dict[int, set[str | None]]] = {}
-        self.shortest = window
+        self.window = self.shortest = window
+        self.vocabulary: dict[bytes, int] = {}
+        self.word, self.to, self.link, self.length = array("i", [-1]), array("i", [0]), array("i", [-1]), array("i", [0])
+        self.more: dict[int, dict[int, int]] = {}
+        self.items: list[str | None] = []
 
     def build(self, items: Iterable[tuple[str | None, list[bytes]]]) -> PassageAutomaton:
-        items = [(key, words) for key, words in items if words]
-        for _, words in items:
+        texts = []
+        for key, words in items:
+            if words:
+                self.items.append(key)
+                texts.append(array("i", [self.vocabulary.setdefault(word, len(self.vocabulary)) for word in words]))
+        for words in texts:
             state = 0
-            self.vocabulary.update(words)
             for word in words:
                 state = self._extend(state, word)
-        for key, words in items:
+        # Where a window of an item ends: its state, its length and the item's number.
+        endings = array("i")
+        for number, words in enumerate(texts):
             need = min(self.window, len(words))
             self.shortest = min(self.shortest, need)
             for _, state, length in self.stream(words):
                 if length >= need:
                     while self.length[self.link[state]] >= need:
                         state = self.link[state]
-                    self.endings.setdefault(state, {}).setdefault(need, set()).add(key)
+                    endings.extend((state, need, number))
+        found = np.unique(np.array(endings, np.int32).reshape(-1, 3), axis=0)
+        self.ending, self.need, self.item = (np.ascontiguousarray(column) for column in found.T)
         # The nearest state at or above each state, along suffix links, where a window ends.
-        self.report = [-1] * len(self.next)
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
-            self.report[state] = state if state in self.endings else self.report[self.link[state]]
+        self.report = array("i", [-1]) * len(self.link)
+        for state in self.ending.tolist():
+            self.report[state] = state
+        for state in np.argsort(np.array(self.length, np.int32), kind="stable")[1:].tolist():
+            if self.report[state] < 0:
+                self.report[state] = self.report[self.link[state]]
         return self
 
-    def _state(self, length: int, following: dict[bytes, int], link: int) -> int:
-        self.next.append(following)
+    def _next(self, state: int, word: int) -> int | None:
+        if self.word[state] == word:
+            return self.to[state]
+        more = self.more.get(state)
+        return more.get(word) if more else None
+
+    def _lead(self, state: int, word: int, to: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.to[state] = word, to
+        else:
+            self.more.setdefault(state, {})[word] = to
+
+    def _state(self, length: int, link: int, like: int | None = None) -> int:
+        """A new state, with the ways on of the state ``like``."""
+        state = len(self.link)
         self.length.append(length)
         self.link.append(link)
-        return len(self.next) - 1
-
-    def _extend(self, last: int, word: bytes) -> int:
-        known = self.next[last].get(word)
+        self.word.append(-1 if like is None else self.word[like])
+        self.to.append(0 if like is None else self.to[like])
+        if like in self.more:
+            self.more[state] = dict(self.more[like])
+        return state
+
+    def _extend(self, last: int, word: int) -> int:
+        known = self._next(last, word)
         if known is not None:
             return known if self.length[known] == self.length[last] + 1 else self._split(last, word, known)
-        new, at = self._state(self.length[last] + 1, {}, 0), last
-        while at != -1 and word not in self.next[at]:
-            self.next[at][word] = new
+        new, at = self._state(self.length[last] + 1, 0), last
+        while at != -1 and (known := self._next(at, word)) is None:
+            self._lead(at, word, new)
             at = self.link[at]
         if at != -1:
-            known = self.next[at][word]
             self.link[new] = known if self.length[known] == self.length[at] + 1 else self._split(at, word, known)
         return new
 
-    def _split(self, at: int, word: bytes, known: int) -> int:
+    def _split(self, at: int, word: int, known: int) -> int:
         """Give the shorter strings of ``known`` a state of their own."""
-        short = self._state(self.length[at] + 1, dict(self.next[known]), self.link[known])
-        while at != -1 and self.next[at].get(word) == known:
-            self.next[at][word] = short
+        short = self._state(self.length[at] + 1, self.link[known], known)
+        while at != -1 and self._next(at, word) == known:
+            self._lead(at, word, short)
             at = self.link[at]
         self.link[known] = short
         return short
 
-    def stream(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+    def stream(self, words: Sequence[int]) -> Iterator[tuple[int, int, int]]:
         """(position, state, longest match ending there) for each word."""
         state = length = 0
         for i, word in enumerate(words):
-            while state and word not in self.next[state]:
+            while (after := self._next(state, word)) is None and state:
                 state = self.link[state]
                 length = self.length[state]
-            if word in self.next[state]:
-                state = self.next[state][word]
-                length += 1
+            if after is not None:
+                state, length = after, length + 1
             yield i, state, length
 
     def passages(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
         """Merged word spans covered by windows, and the items they come from."""
         spans: list[tuple[int, int]] = []
-        items: set[str | None] = set()
-        if not self.endings:
-            return spans, items
+        items: set[int] = set()
+        if not self.items:
+            return spans, set()
         # Only stretches of known words can hold a window; the automaton is empty between them.
         known = bytes(map(self.vocabulary.__contains__, words))
         for stretch in re.finditer(b"\x01{%d,}" % self.shortest, known):
             base = stretch.start()
-            for i, state, length in self.stream(words[base:stretch.end()]):
+            for i, state, length in self.stream([*map(self.vocabulary.__getitem__, words[base:stretch.end()])]):
                 covered, at = 0, self.report[state]
                 while at > 0:
-                    for need, keys in self.endings[at].items():
-                        if need <= length:
-                            covered = max(covered, need)
-                            items |= keys
+                    here = slice(*np.searchsorted(self.ending, (at, at + 1)))
+                    fits = self.need[here] <= length
+                    if fits.any():
+                        covered = max(covered, int(self.need[here][fits].max()))
+                        items.update(self.item[here][fits].tolist())
                     at = self.report[self.link[at]]
                 if covered:
                     first, end = base + i + 1 - covered, base + i + 1
                     while spans and spans[-1][1] >= first:
                         first = min(first, spans.pop()[0])
                     spans.append((first, end))
-        return spans, items
+        return spans, {self.items[item] for item in items}
 
 
 def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -155,10 +185,11 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _or_else(values: Iterator[bytes], default: bytes) -> Iterator[bytes]:
-    """``values``, or only ``default`` if there are none."""
-    yield next(values, default)
-    yield from values
+def _found(rows: Iterable[tuple[int, list[tuple[int, int]], Iterable[str | None]]]) -> pa.Array:
+    """(words, spans, items) of each document as a column."""
+    rows = [{"n_words": n, "spans": [{"first": a, "end": b} for a, b in spans], "items": sorted({*items} - {None})} for n, spans, items in rows]
+    return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))),
+                                     ("items", pa.list_(pa.string()))]))
 
 
 def _automata(items: DataFrame, window: int) -> DataFrame:
@@ -195,33 +226,43 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, column: s
     return _matched(docs, _automata(items, window), window, column)
 
 
+def _match(docs: DataFrame, packed: bytes, text: Column) -> Column:
+    """What one automaton finds in ``text``."""
+    held = docs.sparkSession.sparkContext.broadcast(packed)
+
+    @F.arrow_udf(FOUND)
+    def match(texts: pa.Array) -> pa.Array:
+        automaton = resident(pickle.loads, held.value)
+        words = [words_of(text.as_py() or b"") for text in texts]
+        return _found((len(w), *automaton.passages(w)) for w in words)
+
+    return match(text.cast("binary"))
+
+
 def _matched(docs: DataFrame, automata: DataFrame, window: int, column: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast
-    nothing = pickle.dumps(PassageAutomaton(window).build([]))
-    # The driver passes on one automaton at a time, still pickled.
-    for k, packed in enumerate(_or_else((bytes(row.automaton) for row in automata.toLocalIterator()), nothing)):
-        held = shared(packed)
-
-        @F.arrow_udf(FOUND)
-        def match(texts: pa.Array, before: pa.Array) -> pa.Array:
-            automaton, out = resident(pickle.loads, held.value), []
-            for text, old in zip(texts, before):
-                words = words_of(text.as_py() or b"")
-                spans, keys = automaton.passages(words)
-                keys = {key for key in keys if key is not None}
-                if old.is_valid:
-                    old = old.as_py()
-                    spans = _merge(spans + [(s["first"], s["end"]) for s in old["spans"]])
-                    keys |= set(old["items"])
-                out.append({"n_words": len(words), "spans": [{"first": a, "end": b} for a, b in spans],
-                            "items": sorted(keys)})
-            return pa.array(out, pa.struct([("n_words", pa.int64()),
-                                            ("spans", pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))),
-                                            ("items", pa.list_(pa.string()))]))
-
-        before = F.col(column) if k else F.lit(None).cast(FOUND)
-        docs = (written(docs, "passages") if k else docs).withColumn(column, match(F.col("text").cast("binary"), before))
-    return docs
+    """``docs`` with what all automata find.
+
+    The driver passes on one automaton at a time, still pickled.  If there are
+    several, rows are numbered, and each pass stores only what it has found.
+    """
+    if automata.count() < 2:
+        packed = [bytes(row.automaton) for row in automata.collect()] or [pickle.dumps(PassageAutomaton(window).build([]))]
+        return docs.withColumn(column, _match(docs, packed[0], F.col("text")))
+
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    found = None
+    for automaton in automata.toLocalIterator():
+        each = rows.select("row", _match(docs, bytes(automaton.automaton), F.col("doc.text")).alias("found"))
+        # The first pass keeps a row for every document, to count its words.
+        found = written(each, "found") if found is None else found.unionByName(written(each.where(F.size("found.spans") > 0), "found"))
+
+    @F.arrow_udf(FOUND)
+    def merged(parts: pa.Array) -> pa.Array:
+        return _found((of[0]["n_words"], _merge([(s["first"], s["end"]) for part in of for s in part["spans"]]), {key for part in of for key in part["items"]})
+                      for of in parts.to_pylist())
+
+    found = found.groupBy("row").agg(F.collect_list("found").alias("parts")).select("row", merged("parts").alias("found"))
+    return rows.join(found, "row").select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns], F.col("found").alias(column))
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.5) -> DataFrame:
@@ -231,7 +272,7 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_cov
     ``max_coverage`` of its words is dropped whole.  ``n_chars``, if there is
     such a column, follows the new text.
     """
-    columns, automata, found = docs.columns, _automata(items, window), "_passages"
+    columns, automata, found = docs.columns, _automata(items, window), free_name(docs, "_passages")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -242,10 +283,10 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_cov
     hit = F.aggregate(f"{found}.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
     matched = matched.where(hit <= max_coverage * F.col(f"{found}.n_words"))
     holds = F.size(f"{found}.spans") > 0
-    docs = matched.where(~holds).select(*columns)
+    docs = only(matched.where(~holds), columns)
     # Removal can join words to a new passage, so texts that were cut are searched again.
     while not (rest := matched.where(holds)).isEmpty():
-        rest = rest.withColumn("text", cut(F.col("text").cast("binary"), f"{found}.spans")).select(*columns)
+        rest = only(rest.withColumn("text", cut(F.col("text").cast("binary"), f"{found}.spans")), columns)
         matched = written(_matched(rest, automata, window, found), "passages")
-        docs = docs.unionByName(matched.where(~holds).select(*columns))
+        docs = docs.unionByName(only(matched.where(~holds), columns))
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else docs

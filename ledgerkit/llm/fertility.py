@@ -13,7 +13,7 @@ for every doubling, so a band's floor is a line.  ``fit_band`` finds it from
 documents known to be good; the bands of German, English, French and Spanish
 come from 1,628 labelled ones.  Languages without labels have wide bands.
 
-Words are separated by ASCII white space.  Defined cases: a null or empty
+Words are separated by ASCII white space.  Defined cases: an empty table gives an empty result; a null or empty
 text has no words and is rejected; an unknown or null language takes the
 default band; each row is judged alone.
 """

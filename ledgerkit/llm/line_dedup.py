@@ -10,7 +10,7 @@ and broadcast.
 A line's key is the line without ASCII white space at both ends, ASCII letters
 in lower case; keys of fewer than ``min_chars`` characters are left alone.
 The document with the largest id keeps a shared line, wherever it stands.
-Defined cases: a null or empty text is one empty line; documents without an
+Defined cases: an empty table gives an empty result; a null or empty text is one empty line; documents without an
 id count as one document, which keeps a line only if no other holds it; rows
 that share an id count as one document and each keep their own lines.
 """
@@ -74,7 +74,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """``docs`` as a struct ``doc`` beside ``lines`` and ``kept``, the lines before and after dropping."""
     rows = docs.select(F.struct("*").alias("doc"), _row_key().alias("row_key"))
-    joined = rows.join(bitmaps.hint("shuffle_hash"), rows.row_key.eqNullSafe(bitmaps.row_key), "left")
+    joined = rows.join(bitmaps, rows.row_key.eqNullSafe(bitmaps.row_key), "left")
     lines = lines_of(F.col("doc.text"))
     every = F.lit(2**WORD - 1)
 

@@ -20,7 +20,7 @@ several different documents of one batch share, summed over all batches, up to
 ``FREQUENT`` of them.
 
 Words are separated by ASCII white space, with ASCII letters in lower case;
-fewer than ``size`` words form one shingle.  Defined cases: a null or empty
+fewer than ``size`` words form one shingle.  Defined cases: an empty table gives an empty result; a null or empty
 text has no shingles and is linked with nothing; repeated rows are exact
 copies; a document without an id belongs to the group of its exact copies, if
 they have ids, and to none otherwise.

@@ -8,7 +8,7 @@ from such places, give the match's leftmost start and its furthest end.
 
 A rule's matches do not overlap and are taken from the left, as
 ``re.finditer`` takes them; those shorter than the rule's minimum are dropped
-afterwards.  Matches of different rules may overlap.  Defined cases: a null or
+afterwards.  Matches of different rules may overlap.  Defined cases: an empty table gives an empty result; a null or
 empty text has no spans; each row is scanned alone and whole, however long.
 """
 
@@ -250,7 +250,10 @@ def scanner(rules: tuple[Rule, ...]) -> Scanner:
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with a column ``spans``: kind, start and end (in characters, end exclusive) of each secret."""
+    """``docs`` with a column ``spans``: kind, start and end (in characters, end exclusive) of each secret.
+
+    A column of that name is replaced.
+    """
 
     @F.arrow_udf(SPANS)
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

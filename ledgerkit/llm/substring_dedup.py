@@ -12,7 +12,7 @@ document cannot repeat.  Spark first finds the anchors that documents share
 and then counts the hashes of all windows at those anchors.
 
 Words are separated by ASCII white space and compared unchanged.  Defined
-cases: null, empty and short texts have no windows and stay whole; documents
+cases: an empty table gives an empty result; null, empty and short texts have no windows and stay whole; documents
 that share an id count as one and keep what they share with each other; a
 document without an id comes after all others.
 """

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerkit.session import written
 
-from ledgerkit.session import shared_root
+__all__ = ["free_name", "only", "source", "written"]
 
 
 def source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back, so later steps do not recompute it."""
-    path = f"{shared_root(df.sparkSession)}/ledgerkit/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def only(df: DataFrame, columns: list[str]) -> DataFrame:
+    """These columns of ``df``, whatever characters their names hold."""
+    return df.select(*[F.col(f"`{c}`") for c in columns])

@@ -8,7 +8,7 @@ pages; those that lead to a bad label with enough confidence become blocking
 rules, unless a smaller combination already does.  Addresses meet these rules
 through an inverted index: each rule is filed under its rarest token.
 
-Defined cases: an address that is null or has no ``://`` has an empty host and
+Defined cases: an empty table gives an empty result; an address that is null or has no ``://`` has an empty host and
 path and is allowed; pages that share an address share its verdict; without
 labelled pages no rule is mined.
 """

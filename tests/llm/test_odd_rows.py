@@ -8,9 +8,10 @@ from ledgerkit.llm import (byte_bpe, chat_format, decontamination, fertility, jo
 from tests.llm import brute
 
 #: Names that the operators give to columns of their own.
-CLASHING = ("size", "shard", "slot", "node", "key", "line", "lines", "rank", "hash", "doc", "keep", "kept", "spans_", "clean", "row_key",
-            "position", "set", "component", "component_id", "n_shingles", "id", "cut", "shared", "text_hash", "word", "count")
-SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"{c} string" for c in CLASHING)
+CLASHING = ("size", "shard", "slot", "node", "key", "line", "lines", "rank", "hash", "doc", "keep", "kept", "spans", "clean", "row_key",
+            "position", "set", "component", "component_id", "n_shingles", "id", "cut", "shared", "text_hash", "word", "count", "row", "_row", "_passages",
+            "_fertility", "found", "fingerprint")
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"{c} string" for c in CLASHING) + ", `a.b c` string"
 
 PROSE = "the quick river carries seven small boats past old stone bridges while children count every painted sail at noon today"
 SHARED = "This line is long enough and stands in many documents."
@@ -25,7 +26,7 @@ TEXTS = [
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    extra = tuple("kept as it is" for _ in CLASHING)
+    extra = tuple("kept as it is" for _ in (*CLASHING, "a.b c"))
     rows = [(k, t, None if k == 3 else "en", None, None if t is None else len(t), *extra) for k, t in TEXTS]
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
