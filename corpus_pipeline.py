@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm import byte_bpe, decontamination, fertility, jobs, line_dedup, near_copies
-from ledgerkit.llm.tables import source, written
+from ledgerkit.llm.tables import free_name, only, source, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    measured = fertility.measure(docs, jobs.tokenizer_file(jobs.PIECES), "_fertility")
-    return measured.where(fertility.accepted("_fertility")).select(*docs.columns)
+    measures = free_name(docs, "_fertility")
+    measured = fertility.measure(docs, jobs.tokenizer_file(jobs.PIECES), measures)
+    return only(measured.where(fertility.accepted(measures)), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -30,13 +31,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: the one with the least id, or the first such row.
 
-    Ids may be missing or repeated, so rows get numbers of their own, in the order of the ids.
+    Ids may be missing or repeated, so rows are grouped by numbers of their own.
     """
-    ordered = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "_row")
-    rows = written(ordered.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_copies.near_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
-    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    groups = near_copies.near_copies(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    groups = rows.select("row", "doc.doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    kept = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept")
+    return rows.join(groups.groupBy("component_id").agg(kept).select("kept.row"), "row", "left_semi").select("doc.*")
 
 
 def remove_test_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
