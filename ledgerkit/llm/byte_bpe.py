@@ -209,7 +209,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = resident(ByteBpe, ranks.value)
         for texts in batches:
-            for part in slices([text or "" for text in texts.to_pylist()]):
+            for part in slices(texts):
                 ids, ends = bpe.encode(part)
                 yield pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
 

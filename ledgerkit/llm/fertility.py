@@ -137,11 +137,9 @@ def measure(docs: DataFrame, model_path: str, column: str = "fertility") -> Data
     @F.arrow_udf("struct<" + ", ".join(f"{k}: {v}" for k, v in MEASURES.items()) + ">")
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = []
-            for part in slices([text or "" for text in texts.to_pylist()]):
+            for part in slices(texts):
                 found = resident(Meter, model.value).measure(part)
-                parts.append(pa.StructArray.from_arrays([pa.array(found[k]) for k in MEASURES], names=[*MEASURES]))
-            yield pa.concat_arrays(parts)
+                yield pa.StructArray.from_arrays([pa.array(found[k]) for k in MEASURES], names=[*MEASURES])
 
     return docs.withColumn(column, measures.asNondeterministic()(F.col("text")))
 

@@ -81,7 +81,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", out: str = "fingerprin
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         printer = Fingerprinter()
         for texts in batches:
-            for part in slices([text or b"" for text in texts.to_pylist()]):
+            for part in slices(texts):
                 yield _stored(printer.of(part)) if part else pa.array([], pa.binary())
 
     return docs.withColumn(out, fingerprint.asNondeterministic()(F.col(text).cast("binary")))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 _resident: dict[tuple, object] = {}
@@ -63,13 +65,13 @@ def ends_of(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(lengths))[np.cumsum(counts)]
 
 
-def slices(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]:
-    """``texts`` in runs of about so many characters, so that their words do not all exist at once."""
-    first = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= characters:
-            yield texts[first:i + 1]
-            first, size = i + 1, 0
-    if first < len(texts) or not texts:
-        yield texts[first:]
+def slices(texts: pa.Array, size: int = 1_000_000) -> Iterator[list]:
+    """A column of texts in lists of about so many bytes, null texts as empty ones.
+
+    So a batch's texts and their words do not all exist at once as Python objects.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    nothing = "" if pa.types.is_string(texts.type) else b""
+    for first, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield [text or nothing for text in texts.slice(first, end - first).to_pylist()]
