@@ -1,7 +1,7 @@
 """Monitoring and review jobs over the first quarter of 2018.
 
-These compute from the detail tables directly (no store writes): they are
-read-only views a ledger team runs between month closes.
+These compute from the detail tables directly and leave the stored marts alone:
+they are read-only views a ledger team runs between month closes.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.plans import marts, monitoring as mon, trial_balance as tb
+from ledgerkit.session import written
 from ledgerkit.sources.tables import read_ledger, read_table
 
 FIRST, LAST = marts.SPAN_FIRST, marts.SPAN_LAST
@@ -100,6 +101,24 @@ def overdrawn_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     return mon.overdrawn_periods(marts.balance_range_from_tables(L.balances, L.postings, L.accounts, L.rates, marts.SEED_DATE, LAST))
 
 
+def _marts(L):
+    """Turnovers with their account versions, stored so that all readers share one scan of the postings, and balances from the seed on."""
+    seed = marts.seed_opening_balances(L.balances, L.rates)
+    turnover = written(marts.account_turnover_range(L.postings, L.accounts, L.rates, FIRST, LAST, with_version=True), "turnover")
+    return turnover, marts.account_balance_range(seed, turnover, L.accounts, FIRST, LAST).unionByName(seed)
+
+
+def balance_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, balances = _marts(read_ledger(spark, source_dir))
+    return mon.balance_ageing(balances, LAST)
+
+
+def roll_difference_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = read_ledger(spark, source_dir)
+    turnover, balances = _marts(L)
+    return tb.roll_difference_causes(L.accounts, L.ledgers, balances, turnover, tb.month_on_dates("2018-01-01", "2018-03-01"))
+
+
 def accounts_valid_on(spark: SparkSession, source_dir: str, on_date="2018-02-28") -> DataFrame:
     L = read_ledger(spark, source_dir)
     return mon.accounts_valid_on(L.accounts, L.ledgers, on_date)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.calendar import as_day, day_lit, months_between
 from ledgerkit.functions.codes import currency_class, ledger_code, ledger_number, side_sign
-from ledgerkit.functions.money import MONEY, RATE, to_roubles, unit_rate
+from ledgerkit.functions.money import MONEY, RATE, or_zero, to_roubles, unit_rate
 from ledgerkit.operators.rates import attach_rate, rate_grid
 from ledgerkit.operators.versions import day_spine, one_version_a_day, valid_on, versions_valid_at
-from ledgerkit.plans.marts import SPAN_FIRST, account_versions_by_day
+from ledgerkit.plans.marts import SEED_DATE, SPAN_FIRST, account_versions_by_day
 
 
 def unmatched_posting_sides(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -249,6 +249,28 @@ def overdrawn_periods(balance_mart: DataFrame) -> DataFrame:
         F.col("l.balance_out_rub").alias("lowest_balance_rub"), F.col("l.on_date").alias("lowest_day"))
 
 
+def balance_ageing(balance_mart: DataFrame, last) -> DataFrame:
+    """Each account's closing rouble balance, split by the days on which its money came in, first in, first out.
+
+    What was paid out came from the oldest money, so a positive balance consists
+    of the latest rises: going back from ``last``, each day covers what later
+    ones have not.  A negative balance consists of falls in the same way.
+    The first day of the mart is the opening snapshot; its part has no day.
+    """
+    b = balance_mart.where(F.col("on_date") <= day_lit(last))
+    account = Window.partitionBy("account_rk")
+    forward = account.orderBy("on_date")
+    previous = F.when(F.lag("on_date").over(forward) == F.date_sub("on_date", 1), F.lag("balance_out_rub").over(forward))
+    b = b.select("account_rk", "on_date", (or_zero(F.col("balance_out_rub")) - or_zero(previous)).alias("_move"),
+                 F.max(F.when(F.col("on_date") == day_lit(last), F.col("balance_out_rub"))).over(account).alias("_closing"))
+    grown = b.withColumn("_part", F.when(F.col("_closing") > 0, F.col("_move")).otherwise(-F.col("_move"))).where((F.col("_closing") != 0) & (F.col("_part") > 0))
+    later = F.sum("_part").over(account.orderBy(F.col("on_date").desc()).rowsBetween(Window.unboundedPreceding, -1))
+    parts = grown.withColumn("_part", F.least(F.col("_part"), F.abs("_closing") - or_zero(later))).where("_part > 0")
+    came_in = F.when(F.col("on_date") > day_lit(SEED_DATE), F.col("on_date"))
+    return parts.select("account_rk", came_in.alias("came_in"),
+                        F.when(F.col("_closing") > 0, F.col("_part")).otherwise(-F.col("_part")).cast(MONEY).alias("amount"))
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: its name and number of rows, copies included."""
     parts = [df.groupBy().agg(F.count(F.lit(1)).alias("row_count"))

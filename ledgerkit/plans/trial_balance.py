@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.calendar import as_day, report_period
-from ledgerkit.functions.codes import ACTIVE_SIDE, currency_class, ledger_code, ledger_number
-from ledgerkit.functions.money import MONEY
+from ledgerkit.functions.codes import ACTIVE_SIDE, currency_class, ledger_code, ledger_number, side_sign
+from ledgerkit.functions.money import MONEY, or_zero
 from ledgerkit.operators.versions import keep_latest
 from ledgerkit.schemas import MEASURES
 
 REPORT_COLUMNS = ["from_date", "to_date", "chapter", "ledger_account", "characteristic", *MEASURES]
+DIFFERENCE = "decimal(24,8)"
 
 
 def _periods_frame(spark, periods: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
@@ -174,6 +175,31 @@ def consistency(report: DataFrame) -> DataFrame:
                          roll("val").alias("roll_diff_val"), total.cast(MONEY).alias("total_diff"))
 
 
+def roll_difference_causes(accounts: DataFrame, ledgers: DataFrame, balance_mart: DataFrame, turnover: DataFrame, on_dates: Sequence) -> DataFrame:
+    """Each reporting account's share of its report row's roll difference, by cause.
+
+    ``turnover`` carries the ``char_type`` valid on its day.  The report rolls a
+    row forward by one side, that of the ledger account; balances roll by each
+    account's own.  ``side_part`` is what this makes of the month's movements.
+    The rest, ``gap_part``, was lost or gained where the account had no balance
+    on the day before.
+    """
+    periods = _periods_frame(accounts.sparkSession, [report_period(d) for d in on_dates])
+    reported = reporting_accounts(accounts, ledgers, periods)
+    sides = reported.groupBy("from_date", "ledger_account").agg(side_sign(F.min("char_type")).alias("_side"))
+    net = or_zero(F.col("debet_amount_rub")) - or_zero(F.col("credit_amount_rub"))
+    own = turnover.groupBy(F.trunc("on_date", "MM").alias("from_date"), "account_rk").agg(
+        F.sum(side_sign(F.col("char_type")) * net).cast(DIFFERENCE).alias("_own"))
+    rows = (reported.join(sides, ["from_date", "ledger_account"])
+            .join(month_facts(balance_mart, turnover, periods), ["from_date", "account_rk"], "left")
+            .join(own, ["from_date", "account_rk"], "left"))
+    change, own = or_zero(F.col("bout")) - or_zero(F.col("bin")), F.coalesce("_own", F.lit(0).cast(DIFFERENCE))
+    expected = F.col("_side") * (or_zero(F.col("deb")) - or_zero(F.col("cre")))
+    parts = {"difference": change - expected, "side_part": own - expected, "gap_part": change - own}
+    return rows.select("from_date", "account_rk", "ledger_account", "currency_class",
+                       *[part.cast(DIFFERENCE).alias(name) for name, part in parts.items()]).where("side_part != 0 or gap_part != 0")
+
+
 def month_on_dates(first_month, last_month) -> list[dt.date]:
     """The ``i`` parameters closing every month from first_month to last_month."""
     a, b = as_day(first_month).replace(day=1), as_day(last_month).replace(day=1)
