@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerkit import schemas as S
 from ledgerkit.functions.text import normalize_code, parse_decimal
 from ledgerkit.jobs.quarantine import quarantine, salvage
+from ledgerkit.jobs.withdrawal import withdraw
 from ledgerkit.plans import cleanse as C
 from ledgerkit.plans import loading
 from ledgerkit.plans.audit import AuditLog
@@ -132,6 +133,12 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([l.checks for l in loads])
 
 
+def detail_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row that a file added to or altered in the five keyed detail tables."""
+    loads, _ = loading.settle(_loads(spark, source_dir))
+    return _union([loading.change_log(l) for l in loads if l.spec.key])
+
+
 PARSED = "_parsed"
 
 
@@ -246,3 +253,11 @@ def salvage_rejected_files(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = _lines(spark, source_dir)
     load_tables(store, lines)
     return salvage(store, lines)
+
+
+def withdraw_drop(spark: SparkSession, source_dir: str, drop: str | None = None) -> DataFrame:
+    """Load every drop, then take one back, the last by name unless told otherwise; returns the rows that went or came back."""
+    store = Store(spark, store_root(spark, source_dir, "withdrawal"))
+    lines = _lines(spark, source_dir)
+    load_tables(store, lines)
+    return withdraw(store, lines, drop or lines.agg(F.max(X.drop_name(F.col("file_name")))).first()[0])

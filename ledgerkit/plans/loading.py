@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -118,6 +118,26 @@ def accepted_rows(kept: DataFrame, rejected: DataFrame, spec: S.TableSpec) -> Da
     return keep_last(accepted, [F.col(k) for k in spec.key], F.struct("file_name", "line_no")).select(*out_cols)
 
 
+def change_log(load: TableLoad) -> DataFrame:
+    """What each accepted file changed in a keyed table, against what earlier files had left.
+
+    Files count in the order of their names, and of a file the last line per
+    key.  A line that repeats its key's values changes nothing and gives no row.
+    """
+    spec = load.spec
+    values = sorted(set(spec.names) - set(spec.key))
+    accepted = load.kept_in_file.join(load.rejected, "file_name", "left_anti").select("file_name", "line_no", *spec.names)
+    rows = keep_last(accepted, [F.col("file_name"), *[F.col(k) for k in spec.key]], F.col("line_no"))
+    before = F.lag(F.struct("file_name", "line_no", *values)).over(Window.partitionBy(*spec.key).orderBy("file_name"))
+    rows = rows.withColumn("_before", before)
+    differing = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), c) for c in values])
+    added = F.col("_before").isNull()
+    return rows.withColumn("_differing", differing).where(added | (F.col("_differing") != "")).select(
+        "file_name", "line_no", F.when(added, "added").otherwise("changed").alias("change"),
+        F.when(~added, F.col("_differing")).alias("changed_columns"),
+        F.col("_before.file_name").alias("previous_file"), F.col("_before.line_no").alias("previous_line"))
+
+
 def load_table(extracts: X.ParsedExtracts, spec: S.TableSpec) -> TableLoad:
     files = extracts.of_table(spec.name)
     headers, parsed = files.headers, files.data
