@@ -9,7 +9,8 @@ Most windows occur once, and they are settled without a row of their own.
 The least hash among the short word groups inside a window is its anchor;
 equal windows have equal anchors, so a window whose anchor occurs in a single
 document cannot repeat.  Spark first finds the anchors that documents share
-and then counts the hashes of all windows at those anchors.
+and then counts the hashes of all windows at those anchors.  Windows of
+different documents count as equal if two 64-bit hashes agree.
 
 Words are separated by ASCII white space and compared unchanged.  Defined
 cases: an empty table gives an empty result; null, empty and short texts have no windows and stay whole; documents
@@ -19,14 +20,14 @@ document without an id comes after all others.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.word_windows import Rolling, WordHashes, sliding_min
+from ledgerkit.llm.word_windows import SECOND_BASE, Rolling, WordHashes, sliding_min
 
 #: Words in the groups that anchors are taken from.
 GROUP = 5
@@ -47,35 +48,55 @@ class Windows:
         return self.rolling.windows(each, self.size).view(np.int64), anchors.view(np.int64)
 
 
-def _hash_rows(size: int, choose: Callable[[np.ndarray, np.ndarray, np.ndarray | None], np.ndarray]):
-    """A mapInArrow function that gives a row for each distinct hash chosen from a document."""
+def _anchor_rows(size: int):
+    """A mapInArrow function that gives a row for each distinct anchor of a document."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(size)
         for batch in batches:
-            shared = batch.column("shared") if "shared" in batch.schema.names else None
-            found = []
-            for i, text in enumerate(batch.column("text")):
-                hashes, anchors = windows((text.as_py() or b"").split())
-                found.append(np.unique(choose(hashes, anchors, None if shared is None else shared[i].values.to_numpy())))
-            ids = batch.column("id").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *found])),
-                                              pa.array(np.repeat(ids, [*map(len, found)]))], names=["hash", "id"])
+            found = [np.unique(windows((text.as_py() or b"").split())[1]) for text in batch.column("text")]
+            yield _rows_of(batch, {"hash": found})
 
     return rows
 
 
+def _window_rows(size: int):
+    """A mapInArrow function that gives a row for each distinct window of a document at one of its ``shared`` anchors."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows, second = Windows(size), Rolling(SECOND_BASE)
+        for batch in batches:
+            found, checks = [], []
+            for text, shared in zip(batch.column("text"), batch.column("shared")):
+                words = (text.as_py() or b"").split()
+                hashes, anchors = windows(words)
+                at = np.flatnonzero(np.isin(anchors, shared.values.to_numpy()))
+                distinct, first = np.unique(hashes[at], return_index=True)
+                found.append(distinct)
+                checks.append(second.windows(windows.hashes.of(words), size).view(np.int64)[at[first]])
+            yield _rows_of(batch, {"hash": found, "check": checks})
+
+    return rows
+
+
+def _rows_of(batch: pa.RecordBatch, columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
+    """The arrays that were found for each document of a batch, as rows with its ``id``."""
+    flat = {name: pa.array(np.concatenate([np.zeros(0, np.int64), *found])) for name, found in columns.items()}
+    ids = np.repeat(batch.column("id").to_numpy(), [*map(len, columns["hash"])])
+    return pa.RecordBatch.from_pydict({**flat, "id": pa.array(ids)})
+
+
 def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
     """``id`` and ``hashes``: the windows of each document that a document with a smaller id also has."""
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.col("text").cast("binary").alias("text"))
-    same = Window.partitionBy("hash")
+    same_anchor, same_window = Window.partitionBy("hash"), Window.partitionBy("hash", "check")
 
-    anchors = texts.mapInArrow(_hash_rows(size, lambda hashes, anchors, _: anchors), "hash bigint, id bigint")
-    shared = (anchors.withColumn("shared", F.min("id").over(same) != F.max("id").over(same)).where("shared")
+    anchors = texts.mapInArrow(_anchor_rows(size), "hash bigint, id bigint")
+    shared = (anchors.withColumn("shared", F.min("id").over(same_anchor) != F.max("id").over(same_anchor)).where("shared")
               .groupBy("id").agg(F.collect_list("hash").alias("shared")))
-    windows = texts.join(shared, "id").mapInArrow(
-        _hash_rows(size, lambda hashes, anchors, shared: hashes[np.isin(anchors, shared)]), "hash bigint, id bigint")
-    return windows.withColumn("later", F.min("id").over(same) != F.col("id")).where("later").groupBy("id").agg(F.collect_list("hash").alias("hashes"))
+    windows = texts.join(shared, "id").mapInArrow(_window_rows(size), "hash bigint, check bigint, id bigint")
+    later = windows.withColumn("later", F.min("id").over(same_window) != F.col("id")).where("later")
+    return later.groupBy("id").agg(F.collect_list("hash").alias("hashes"))
 
 
 def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:

@@ -7,7 +7,8 @@ import xxhash
 
 #: Base of the rolling hash; odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 2**64)
+#: Base of a second hash, for windows that are compared across a whole corpus.
+SECOND_BASE = 0xC2B2AE3D27D4EB4F
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -36,14 +37,15 @@ class WordHashes(dict):
 class Rolling:
     """Rabin-Karp hashes: each window's hash comes from two prefix sums, whatever its length."""
 
-    def __init__(self):
+    def __init__(self, base: int = BASE):
+        self.base, self.inverse = base, pow(base, -1, 2**64)
         self.powers = self.inverses = np.ones(1, np.uint64)
 
     def _grow(self, n: int) -> None:
         if n >= len(self.powers):
             n = 2 * n + 1
-            self.powers = np.append(np.uint64(1), np.full(n, BASE, np.uint64)).cumprod(dtype=np.uint64)
-            self.inverses = np.append(np.uint64(1), np.full(n, INVERSE, np.uint64)).cumprod(dtype=np.uint64)
+            self.powers = np.append(np.uint64(1), np.full(n, self.base, np.uint64)).cumprod(dtype=np.uint64)
+            self.inverses = np.append(np.uint64(1), np.full(n, self.inverse, np.uint64)).cumprod(dtype=np.uint64)
 
     def windows(self, words: np.ndarray, size: int) -> np.ndarray:
         """Hashes of all windows of ``size`` words, in order."""
