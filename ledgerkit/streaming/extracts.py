@@ -1,7 +1,7 @@
 """Streaming extract ingest: load extract files as they land.
 
-Each micro-batch holds whole files.  Only the batch's files are decoded,
-split, cleansed and checked.  Accepted postings, which have no key, are added
+Each micro-batch holds whole files.  Only the batch's files are decoded and
+split, once, then cleansed and checked.  All tables become current in one commit.  Accepted postings, which have no key, are added
 as files of their own; stored ones are rewritten only if one of the files had
 landed before.  Rows of the other tables are merged into the current ones
 (rows of the same files replaced, then the last line per key in
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.jobs.quarantine import quarantine
 from ledgerkit.plans import loading
-from ledgerkit.session import scratch
+from ledgerkit.session import scratch, together, written
 from ledgerkit.sources import extracts as X
 from ledgerkit.store import Store
 
@@ -26,19 +26,23 @@ FILE_FACTS = "extract_file_facts"
 
 def apply_extract_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     parsed = X.parse_extracts(batch)
-    names = {r[0] for r in batch.select(X.table_of(F.col("file_name"))).distinct().collect()}
+    parsed = X.ParsedExtracts(written(parsed.headers, "headers"), written(parsed.data, "parsed-lines"))
+    names = {r[0] for r in parsed.headers.select("table_name").distinct().collect()}
     touched = [spec for spec in loading.TABLES if spec.name in names]
     if not touched:
         return
-    loads, facts = loading.settle([loading.load_table(parsed, spec) for spec in touched])
+    loads, facts = loading.settle(loading.load_tables_once(parsed, touched))
     files = facts.select("file_name")
     earlier = store.read(FILE_FACTS, "file_name string, batch_id bigint").where(F.col("batch_id") != batch_id)
     again = not earlier.join(files, "file_name", "left_semi").isEmpty()
-    for l in loads:
+
+    def write(l: loading.TableLoad) -> str:
         if not l.spec.key and not again:
-            store.publish_part(l.table, l.spec.name, f"batch-{batch_id}")
-        else:
-            store.publish(loading.merge_rows(store.current(l.spec.name, l.table.schema), files, l.table, l.spec), l.spec.name)
+            return store.write_part(l.table, l.spec.name, f"batch-{batch_id}")[0]
+        current = store.current(l.spec.name, l.table.schema)
+        return store.write_version(loading.merge_rows(current, files, l.table, l.spec), l.spec.name)[0]
+
+    store.commit(dict(zip([l.spec.name for l in loads], together(write, loads))))
     quarantine(store, facts, f"batch-{batch_id}")
     facts.write.mode("overwrite").parquet(f"{store.path(FILE_FACTS)}/batch_id={batch_id}")
 
