@@ -39,3 +39,7 @@ def test_spans_of_versions_gaps_and_moves(spark):
 
 def test_previous_day_needs_one_scan_of_postings(spark, small_dir):
     assert plan(operators.join_previous_day(spark, small_dir)).count("ft_posting_f.parquet") == 1
+
+
+def test_turnovers_find_their_versions_without_a_sort(spark, small_dir):
+    assert "Window" not in plan(operators.join_valid_version(spark, small_dir))
