@@ -1,11 +1,12 @@
 """Streaming turnover and balance marts.
 
-Postings arrive as a stream.  A streaming aggregate keeps the running
-credit and debit sums per (day, account); with no watermark, a posting for
-an old day simply updates that day's sums.  Each micro-batch carries the
-updated sums; ``foreachBatch`` converts them to mart rows (valid account
-version, rate of the day) and rewrites only the affected days.  The balance
-stream then re-rolls balances from the earliest affected day.
+Postings arrive as a stream.  Each micro-batch is summed per (day, account)
+and its sums are stored under the batch's number beside the checkpoint, so a
+replayed batch replaces its own and nothing is kept in memory between batches.
+The sums of all batches give the affected days, however late a posting is;
+they are converted to mart rows (valid account version, rate of the day) and
+only those days are rewritten.  The balance stream then re-rolls balances from
+the earliest affected day.
 """
 
 from __future__ import annotations
@@ -20,15 +21,7 @@ from ledgerkit.functions.money import MONEY, to_roubles
 from ledgerkit.jobs.close import TURNOVER, MonthClose
 from ledgerkit.operators.rates import attach_rate, rate_grid
 from ledgerkit.plans import marts
-from ledgerkit.plans.marts import account_versions_by_day, posting_legs
-from ledgerkit.session import scratch, written
-
-
-def running_sides(postings_stream: DataFrame, first, last) -> DataFrame:
-    """Streaming (day, account) credit and debit sums over both posting legs."""
-    return posting_legs(postings_stream, first, last).groupBy("on_date", "account_rk").agg(
-        F.sum("credit_amount").cast(MONEY).alias("credit_amount"),
-        F.sum("debet_amount").cast(MONEY).alias("debet_amount"))
+from ledgerkit.plans.marts import account_versions_by_day, daily_sides
 
 
 def sides_to_turnover(sides: DataFrame, mc: MonthClose, first, last) -> DataFrame:
@@ -40,18 +33,19 @@ def sides_to_turnover(sides: DataFrame, mc: MonthClose, first, last) -> DataFram
                     "debet_amount", to_roubles(F.col("debet_amount"), F.col("rate")).alias("debet_amount_rub"))
 
 
-def apply_turnover_batch(mc: MonthClose, updated_sides: DataFrame, first, last) -> list:
-    """Merge updated (day, account) sums into the turnover mart; returns the days touched."""
-    days = sorted(r[0] for r in updated_sides.select("on_date").distinct().collect())
-    if not days:
-        return []
-    fresh = sides_to_turnover(updated_sides, mc, first, last)
-    stored = mc.turnover_mart().where(F.col("on_date").isin(days))
-    kept = stored.join(updated_sides.select("on_date", "account_rk"), ["on_date", "account_rk"], "left_anti")
-    # Materialise the merged days before overwriting the days they are read from.
-    merged = kept.unionByName(fresh.select(*marts.TURNOVER_COLUMNS))
-    with scratch(mc.spark):
-        mc.store.replace_days(written(merged, "merged-days"), TURNOVER, "on_date", days)
+def apply_turnover_batch(mc: MonthClose, postings: DataFrame, batch_id: int, sums: str, first, last) -> list:
+    """Bring the turnover mart up to date with a batch of postings; returns the days touched.
+
+    ``sums`` is the folder of all batches' sums.
+    """
+    spark, own = postings.sparkSession, f"{sums}/batch_id={batch_id}"
+    sides = daily_sides(postings, first, last)
+    sides.write.mode("overwrite").parquet(own)
+    days = sorted(r[0] for r in spark.read.schema(sides.schema).parquet(own).select("on_date").distinct().collect())
+    if days:
+        so_far = spark.read.schema(sides.schema).parquet(sums).where(F.col("on_date").isin(days)).groupBy("on_date", "account_rk").agg(
+            *[F.sum(c).cast(MONEY).alias(c) for c in ("credit_amount", "debet_amount")])
+        mc.store.replace_days(sides_to_turnover(so_far, mc, first, last), TURNOVER, "on_date", days)
     return days
 
 
@@ -68,11 +62,10 @@ def start_turnover_stream(postings_stream: DataFrame, mc: MonthClose, checkpoint
         mc.seed(seed_date)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        days = apply_turnover_batch(mc, batch, a, b)
+        days = apply_turnover_batch(mc, batch, batch_id, f"{checkpoint}/sums", a, b)
         if with_balances and days:
             # Days before the first batch's earliest day have no balances yet: start after the seed.
             known = not mc.stored_balances(days[0] - dt.timedelta(days=1)).isEmpty()
             mc.balance(days[0] if known else as_day(seed_date) + dt.timedelta(days=1), b)
 
-    return (running_sides(postings_stream, a, b).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint).foreachBatch(each).start())
+    return postings_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each).start()

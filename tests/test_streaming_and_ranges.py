@@ -15,6 +15,7 @@ from ledgerkit.session import shared_root
 from ledgerkit.sources.tables import read_ledger
 from ledgerkit.store import Store
 from ledgerkit.streaming import audit as stream_audit
+from ledgerkit.streaming.marts import apply_turnover_batch
 from tests.conftest import rows_of
 
 
@@ -64,3 +65,14 @@ def test_split_balance_range_equals_whole(spark, small_dir):
     split = mc.balance_mart().where(F.col("on_date") >= F.lit(marts.SPAN_FIRST)).select(*marts.BALANCE_COLUMNS)
     whole = marts.balance_range_from_tables(L.balances, L.postings, L.accounts, L.rates)
     assert rows_of(split) == rows_of(whole)
+
+
+def test_a_replayed_batch_of_postings_counts_once(spark, small_dir):
+    L = read_ledger(spark, small_dir)
+    root = f"{shared_root(spark)}/replay-{uuid.uuid4().hex[:8]}"
+    mc = MonthClose(spark, L, Store(spark, f"{root}/store"))
+    for batch in (0, 1, 1):
+        part = L.postings.where(F.pmod("debet_account_rk", F.lit(2)) == batch)
+        apply_turnover_batch(mc, part, batch, f"{root}/sums", marts.SPAN_FIRST, marts.SPAN_LAST)
+    whole = marts.account_turnover_range(L.postings, L.accounts, L.rates)
+    assert rows_of(mc.turnover_mart().select(*marts.TURNOVER_COLUMNS)) == rows_of(whole)
