@@ -91,3 +91,18 @@ def test_only_own_folders_are_removed(spark, store):
     other.publish(spark.range(7), "t")
     other.tidy("t")
     assert other.stored_versions("t") == 2 and other.current("t").count() == 7
+
+
+def test_drops_one_after_another_equal_one_load(spark, tmp_path):
+    lines = made_up_lines(spark, {**FILES, **{name.replace("d1/", "d3/"): text for name, text in FILES.items()}})
+    drops, whole = Store(spark, f"{tmp_path}/drops"), Store(spark, f"{tmp_path}/whole")
+    extracts.load_drops(drops, lines)
+    extracts.load_tables(whole, lines)
+    for spec in extracts.loading.TABLES:
+        columns = [*spec.names, "file_name", "line_no"]
+        assert sorted(map(str, rows_of(drops, spec, columns))) == sorted(map(str, rows_of(whole, spec, columns)))
+    assert len(drops.parts(POSTINGS)) > 1
+
+
+def rows_of(store, spec, columns):
+    return store.current(spec.name).select(*columns).collect()
