@@ -126,16 +126,12 @@ def running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_previous_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each balance row with the same account's balance of exactly one day earlier.
 
-    Both come from one computation of the balances, in the order of each account's days.
+    Both come from one computation of the balances, before their days become rows.
     """
     L = read_ledger(spark, source_dir)
     seed = marts.seed_opening_balances(L.balances, L.rates)
-    bal = marts.balance_range_from_tables(L.balances, L.postings, L.accounts, L.rates)
-    days = Window.partitionBy("account_rk").orderBy("on_date")
-    is_next = F.lag("on_date").over(days) == F.date_sub("on_date", 1)
-    rows = bal.unionByName(seed).select("on_date", "account_rk", "balance_out")
-    return rows.withColumn("previous_balance_out", F.when(is_next, F.lag("balance_out").over(days))).where(
-        F.col("on_date") >= day_lit(FIRST))
+    turnover = marts.account_turnover_range(L.postings, L.accounts, L.rates, FIRST, LAST)
+    return marts.previous_days(marts.balance_spans(seed, turnover, L.accounts, FIRST, LAST), FIRST)
 
 
 def join_ledger_prefix(spark: SparkSession, source_dir: str, on_date="2018-01-31") -> DataFrame:

@@ -41,5 +41,10 @@ def test_previous_day_needs_one_scan_of_postings(spark, small_dir):
     assert plan(operators.join_previous_day(spark, small_dir)).count("ft_posting_f.parquet") == 1
 
 
+def test_previous_day_shuffles_spans_and_not_their_days(spark, small_dir):
+    after_days, _ = plan(operators.join_previous_day(spark, small_dir)).split("explode(sequence(first_day", 1)
+    assert "Exchange" not in after_days and "Sort" not in after_days
+
+
 def test_turnovers_find_their_versions_without_a_sort(spark, small_dir):
     assert "Window" not in plan(operators.join_valid_version(spark, small_dir))
