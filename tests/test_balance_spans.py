@@ -48,3 +48,8 @@ def test_previous_day_shuffles_spans_and_not_their_days(spark, small_dir):
 
 def test_turnovers_find_their_versions_without_a_sort(spark, small_dir):
     assert "Window" not in plan(operators.join_valid_version(spark, small_dir))
+
+
+def test_versions_are_not_sent_whole_to_every_task(spark, small_dir):
+    text = plan(operators.join_valid_version(spark, small_dir))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
