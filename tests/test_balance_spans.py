@@ -6,8 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerkit.jobs import operators
-from ledgerkit.plans import marts
+from ledgerkit.plans import marts, trial_balance as tb
 from ledgerkit.schemas import ACCOUNTS, BALANCE_MART, TURNOVER_MART
+from ledgerkit.store import open_days
 from tests.test_plans import plan
 
 FIRST, LAST = dt.date(2018, 1, 1), dt.date(2018, 3, 31)
@@ -53,3 +54,22 @@ def test_turnovers_find_their_versions_without_a_sort(spark, small_dir):
 def test_versions_are_not_sent_whole_to_every_task(spark, small_dir):
     text = plan(operators.join_valid_version(spark, small_dir))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_day_writes_start_with_many_small_partitions(spark):
+    def partitions() -> bool:
+        return "hashpartitioning(n#" in (text := plan(spark.range(9).selectExpr("id % 3 AS n").groupBy("n").count())) and ", 400)" in text
+
+    with open_days(spark):
+        assert partitions()
+    assert not partitions()
+
+
+def test_month_facts_are_summed_after_the_shuffle(spark):
+    balances = spark.createDataFrame([dict(on_date=day(0), account_rk=1, balance_out=Decimal(5), balance_out_rub=Decimal(5))], BALANCE_MART.schema)
+    amounts = {c: Decimal(2) for c in ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")}
+    turnover = spark.createDataFrame([dict(on_date=day(n), account_rk=1, **amounts) for n in (3, 4)], TURNOVER_MART.schema)
+    facts = tb.month_facts(balances, turnover, tb._periods_frame(spark, [(day(1), day(31))]))
+    before_shuffle = plan(facts).split("Exchange hashpartitioning")[1:]
+    assert len(before_shuffle) == 1 and "Aggregate" not in before_shuffle[0]
+    assert [(r.account_rk, r.bin, r.deb, r.cre, r.bout) for r in facts.collect()] == [(1, 5, 4, 4, None)]
