@@ -65,6 +65,14 @@ def test_day_writes_start_with_many_small_partitions(spark):
     assert not partitions()
 
 
+def test_day_writes_read_and_shuffle_little_in_each_task(spark):
+    names = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes")
+    before = [spark.conf.get(name) for name in names]
+    with open_days(spark):
+        assert [spark.conf.get(name) for name in names] == ["16MB", "32MB"]
+    assert [spark.conf.get(name) for name in names] == before
+
+
 def test_month_facts_are_summed_after_the_shuffle(spark):
     balances = spark.createDataFrame([dict(on_date=day(0), account_rk=1, balance_out=Decimal(5), balance_out_rub=Decimal(5))], BALANCE_MART.schema)
     amounts = {c: Decimal(2) for c in ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")}
