@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from ledgerkit.jobs import operators
+import pytest
+
+from ledgerkit.jobs import monitoring, operators
 from ledgerkit.plans import marts, trial_balance as tb
 from ledgerkit.schemas import ACCOUNTS, BALANCE_MART, TURNOVER_MART
 from ledgerkit.store import open_days
@@ -73,6 +75,16 @@ def test_day_writes_read_and_shuffle_little_in_each_task(spark):
     assert [spark.conf.get(name) for name in names] == before
 
 
+@pytest.mark.parametrize("job", [monitoring.account_statement])
+def test_balances_leave_no_shuffle_to_the_caller(spark, small_dir, job):
+    assert "Exchange" not in plan(job(spark, small_dir))
+
+
+@pytest.mark.parametrize("job", [monitoring.ledger_balance_day])
+def test_reports_leave_no_window_over_accounts_to_the_caller(spark, small_dir, job):
+    assert "account_rk" not in "".join(line for line in plan(job(spark, small_dir)).splitlines() if "Window" in line or "Exchange" in line)
+
+
 def test_month_facts_are_summed_after_the_shuffle(spark):
     balances = spark.createDataFrame([dict(on_date=day(0), account_rk=1, balance_out=Decimal(5), balance_out_rub=Decimal(5))], BALANCE_MART.schema)
     amounts = {c: Decimal(2) for c in ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")}
