@@ -9,7 +9,7 @@ from ledgerkit import schemas as S
 from ledgerkit.functions.calendar import report_period
 from ledgerkit.plans import exchange, marts, trial_balance as tb
 from ledgerkit.plans.audit import AuditLog
-from ledgerkit.session import store_root, written
+from ledgerkit.session import computed, store_root
 from ledgerkit.sources import report_csv
 from ledgerkit.sources.tables import Ledger, read_ledger, read_table
 from ledgerkit.store import Store
@@ -19,17 +19,17 @@ COPY = S.REPORT_COPY.name
 
 
 def trial_balance_in_memory(L: Ledger, on_dates) -> DataFrame:
-    """Trial balances for ``on_dates`` computed straight from the detail tables."""
+    """Trial balances for ``on_dates`` computed straight from the detail tables, without stored marts."""
     last = max(report_period(d)[1] for d in on_dates)
     seed = marts.seed_opening_balances(L.balances, L.rates)
     tv = marts.account_turnover_range(L.postings, L.accounts, L.rates, marts.SPAN_FIRST, last)
     bal = marts.account_balance_range(seed, tv, L.accounts, marts.SPAN_FIRST, last).unionByName(seed)
-    return tb.trial_balance(L.accounts, L.ledgers, bal, tv, on_dates)
+    return computed(tb.trial_balance(L.accounts, L.ledgers, bal, tv, on_dates), "trial-balance")
 
 
 def quarter_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarter's trial balances, computed once and stored for the steps that read them."""
-    return written(trial_balance_in_memory(read_ledger(spark, source_dir), QUARTER), "quarter-report")
+    return trial_balance_in_memory(read_ledger(spark, source_dir), QUARTER)
 
 
 def _adjustments(spark, source_dir):

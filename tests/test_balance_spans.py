@@ -7,9 +7,10 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerkit.jobs import monitoring, operators
+from ledgerkit.jobs import exchange, monitoring, operators
 from ledgerkit.plans import marts, trial_balance as tb
 from ledgerkit.schemas import ACCOUNTS, BALANCE_MART, TURNOVER_MART
+from ledgerkit.sources.tables import read_ledger
 from ledgerkit.store import open_days
 from tests.test_plans import plan
 
@@ -80,7 +81,11 @@ def test_balances_leave_no_shuffle_to_the_caller(spark, small_dir, job):
     assert "Exchange" not in plan(job(spark, small_dir))
 
 
-@pytest.mark.parametrize("job", [monitoring.ledger_balance_day])
+def test_trial_balances_leave_no_shuffle_to_the_caller(spark, small_dir):
+    assert "Exchange" not in plan(exchange.trial_balance_in_memory(read_ledger(spark, small_dir), ["2018-02-01"]))
+
+
+@pytest.mark.parametrize("job", [monitoring.ledger_balance_day, operators.sort_report])
 def test_reports_leave_no_window_over_accounts_to_the_caller(spark, small_dir, job):
     assert "account_rk" not in "".join(line for line in plan(job(spark, small_dir)).splitlines() if "Window" in line or "Exchange" in line)
 
