@@ -76,7 +76,7 @@ def test_day_writes_read_and_shuffle_little_in_each_task(spark):
     assert [spark.conf.get(name) for name in names] == before
 
 
-@pytest.mark.parametrize("job", [monitoring.account_statement, monitoring.overdrawn_periods])
+@pytest.mark.parametrize("job", [monitoring.account_statement, monitoring.overdrawn_periods, monitoring.revalue_foreign_balances])
 def test_balances_leave_no_shuffle_to_the_caller(spark, small_dir, job):
     assert "Exchange" not in plan(job(spark, small_dir))
 
